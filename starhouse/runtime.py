@@ -120,3 +120,8 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned dataset at ``path`` holds at least one partition folder."""
+    return any("=" in name for name in list_subfolders(spark, path))
