@@ -21,7 +21,9 @@ STAR_SOURCES = ("customers", "addresses", "cities", "countries", "films", "langu
 
 
 def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return direct_star(read_tables(spark, root, STAR_SOURCES))
+    """The star of a first direct load, for reports: dimensions keyed, fact rows counted
+    but not numbered (its key is a non-NULL primary key, so counting it counts rows)."""
+    return direct_star(read_tables(spark, root, STAR_SOURCES), key_fact=False)
 
 
 def load_warehouse_direct(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:

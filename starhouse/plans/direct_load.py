@@ -75,9 +75,11 @@ def date_rows(rentals: DataFrame, existing: DataFrame | None, holidays: DataFram
 
 
 def direct_star(t: dict[str, DataFrame], existing: dict[str, DataFrame | None] | None = None,
-                holidays: DataFrame | None = None, persist=None) -> dict[str, DataFrame]:
+                holidays: DataFrame | None = None, persist=None, key_fact: bool = True) -> dict[str, DataFrame]:
     """Compute the four star tables. ``persist(name, df)`` stores a table and returns it as
-    read back; by default the DataFrames are returned as computed."""
+    read back; by default the DataFrames are returned as computed. With
+    ``key_fact=False`` the fact is returned without ``rental_key`` (reports that only
+    count fact rows do not need the numbering pass)."""
     existing = existing or {}
     keep = persist or (lambda name, df: df)
     dim_customer = keep("dim_customer", keyed_dimension(
@@ -86,6 +88,8 @@ def direct_star(t: dict[str, DataFrame], existing: dict[str, DataFrame | None] |
         film_rows(t), "film_id", "film_key", DIM_FILM_COLUMNS, existing.get("dim_film")))
     dim_date = keep("dim_date", date_rows(t["rentals"], existing.get("dim_date"), holidays))
     rows = fact_rows(current_rentals(t["rentals"]), t["inventory"], dim_customer, dim_film)
+    if not key_fact:
+        return {"dim_customer": dim_customer, "dim_film": dim_film, "dim_date": dim_date, "fact_rentals": rows}
     old_fact = existing.get("fact_rentals")
     if old_fact is None:
         fact = assign_surrogate_keys(rows, ["rental_id"], "rental_key").select(*FACT_COLUMNS)

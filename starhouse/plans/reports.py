@@ -43,8 +43,9 @@ def rentals_per_category(fact: DataFrame, dim_film: DataFrame) -> DataFrame:
 
 def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
     """Report 5: the ``k`` customers with the most rentals, ``(FullName, RentalCount)``,
-    in descending count with ties to the lower customer_id. Namesakes stay apart."""
-    per_customer = fact.groupBy("customer_key").agg(F.count("rental_key").alias("RentalCount"))
+    in descending count with ties to the lower customer_id. Namesakes stay apart. Every fact
+    row counts: rental_key is the fact's primary key and never NULL."""
+    per_customer = fact.groupBy("customer_key").agg(F.count(F.lit(1)).alias("RentalCount"))
     named = per_customer.join(
         dim_customer.select("customer_key", "customer_id", "first_name", "last_name"), "customer_key")
     top = named.orderBy(F.col("RentalCount").desc(), F.col("customer_id").asc()).limit(k)
