@@ -27,18 +27,20 @@ from starhouse.sources.tables import read_tables
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 
 
-def _current(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+def _current(spark: SparkSession, root: str, *names: str, rental_cols=None, customer_cols=None) -> dict[str, DataFrame]:
+    """Source tables with rentals and customers reduced to current rows, keeping only the
+    listed columns so the scans read no more."""
     t = read_tables(spark, root, names)
     if "rentals" in t:
-        t["rentals"] = current_rentals(t["rentals"])
+        t["rentals"] = current_rentals(t["rentals"], rental_cols)
     if "customers" in t:
-        t["customers"] = current_customers(t["customers"])
+        t["customers"] = current_customers(t["customers"], customer_cols)
     return t
 
 
 def open_rentals_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Rentals still out per store of the copy, with the oldest start among them."""
-    t = _current(spark, root, "rentals", "inventory")
+    t = _current(spark, root, "rentals", "inventory", rental_cols=["inventory_id", "rental_date", "return_date"])
     per_copy = (t["rentals"].where(F.col("return_date").isNull())
                 .groupBy("inventory_id")
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("rental_date").alias("_oldest")))
@@ -55,7 +57,7 @@ WHERE r.return_date IS NULL GROUP BY i.store_id"""
 
 def inventory_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Every copy with its number of current rentals and the latest start among them."""
-    t = _current(spark, root, "rentals", "inventory")
+    t = _current(spark, root, "rentals", "inventory", rental_cols=["inventory_id", "rental_date"])
     per_copy = t["rentals"].groupBy("inventory_id").agg(
         F.count(F.lit(1)).alias("rentals"), F.max("rental_date").alias("last_rental_date"))
     return (t["inventory"].select("inventory_id", "film_id", "store_id")
@@ -73,7 +75,7 @@ GROUP BY i.inventory_id, i.film_id, i.store_id"""
 
 def films_never_rented(spark: SparkSession, root: str) -> DataFrame:
     """Films no current rental touched, with their number of copies."""
-    t = _current(spark, root, "rentals", "inventory", "films")
+    t = _current(spark, root, "rentals", "inventory", "films", rental_cols=["inventory_id"])
     rented_copies = t["rentals"].select("inventory_id").distinct()
     rented_films = rented_copies.join(t["inventory"].select("inventory_id", "film_id"), "inventory_id") \
         .select("film_id").distinct()
@@ -92,7 +94,8 @@ WHERE f.film_id NOT IN (SELECT i.film_id FROM cur_rentals r JOIN inventory i ON
 
 def inactive_customers(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Current customers with no current rental start in the 180 days before ``as_of``."""
-    t = _current(spark, root, "rentals", "customers")
+    t = _current(spark, root, "rentals", "customers", rental_cols=["customer_id", "rental_date"],
+                 customer_cols=["active"])
     since = as_of - dt.timedelta(days=180)
     before = t["rentals"].where(F.col("rental_date") < F.lit(as_of))
     last = before.groupBy("customer_id").agg(F.max("rental_date").alias("last_rental_date"))
@@ -114,7 +117,7 @@ WHERE NOT EXISTS (SELECT 1 FROM cur_rentals r WHERE r.customer_id = c.customer_i
 
 def monthly_rentals_per_store(spark: SparkSession, root: str) -> DataFrame:
     """Rentals and distinct renting customers per store and calendar month."""
-    t = _current(spark, root, "rentals", "inventory")
+    t = _current(spark, root, "rentals", "inventory", rental_cols=["inventory_id", "customer_id", "rental_date"])
     joined = (t["rentals"].where(F.col("rental_date").isNotNull())
               .join(t["inventory"].select("inventory_id", "store_id"), "inventory_id"))
     return (joined.groupBy("store_id", F.trunc(F.to_date("rental_date"), "MM").alias("month"))
@@ -136,7 +139,7 @@ def _rentals_per_film(rentals: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def rentals_per_film(spark: SparkSession, root: str) -> DataFrame:
     """Current rentals per film across all its copies; unknown copies left out."""
-    t = _current(spark, root, "rentals", "inventory")
+    t = _current(spark, root, "rentals", "inventory", rental_cols=["inventory_id"])
     return _rentals_per_film(t["rentals"], t["inventory"])
 
 
@@ -147,7 +150,8 @@ FROM cur_rentals r JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY
 
 def top_films_per_category(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` most rented films of each category name, ties to the lower film_id."""
-    t = _current(spark, root, "rentals", "inventory", "films", "film_categories", "categories")
+    t = _current(spark, root, "rentals", "inventory", "films", "film_categories", "categories",
+                 rental_cols=["inventory_id"])
     per_film = _rentals_per_film(t["rentals"], t["inventory"]).withColumnRenamed("rental_count", "rentals")
     membership = (t["film_categories"].select("film_id", "category_id")
                   .join(t["categories"].select("category_id", F.col("name").alias("category")), "category_id")
@@ -172,7 +176,7 @@ SELECT category, CAST(rank AS INTEGER) AS rank, film_id, title, rentals FROM ran
 
 def customer_rental_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per customer with two or more rental starts: number, mean and longest gap in days."""
-    t = _current(spark, root, "rentals")
+    t = _current(spark, root, "rentals", rental_cols=["customer_id", "rental_date"])
     return gap_stats(t["rentals"], "customer_id", "rental_date").select(
         "customer_id", "gaps", "avg_gap_days", "max_gap_days")
 
@@ -187,7 +191,8 @@ FROM g GROUP BY customer_id HAVING count(s) >= 1"""
 
 def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: first and last rental, rentals, distinct films, share returned late."""
-    t = _current(spark, root, "rentals", "inventory", "films")
+    t = _current(spark, root, "rentals", "inventory", "films",
+                 rental_cols=["customer_id", "inventory_id", "rental_date", "return_date"])
     joined = (t["rentals"]
               .join(t["inventory"].select("inventory_id", "film_id"), "inventory_id", "left")
               .join(t["films"].select("film_id", "rental_duration"), "film_id", "left"))
@@ -216,7 +221,7 @@ GROUP BY r.customer_id"""
 def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct renting customers per day and over the trailing seven days, every day from
     the first to the last rental start."""
-    t = _current(spark, root, "rentals")
+    t = _current(spark, root, "rentals", rental_cols=["customer_id", "rental_date"])
     pairs = (t["rentals"].where(F.col("rental_date").isNotNull())
              .select("customer_id", F.to_date("rental_date").alias("day")).distinct())
     daily = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("daily_customers"))
@@ -240,7 +245,7 @@ FROM days d"""
 
 def repeat_film_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Customer and film pairs rented two or more times, whichever copies."""
-    t = _current(spark, root, "rentals", "inventory")
+    t = _current(spark, root, "rentals", "inventory", rental_cols=["customer_id", "inventory_id"])
     joined = t["rentals"].join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
     return (joined.groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("times"))
             .where(F.col("times") >= 2))
@@ -254,7 +259,7 @@ GROUP BY 1, 2 HAVING count(*) >= 2"""
 
 def customer_rental_weights(spark: SparkSession, root: str) -> DataFrame:
     """Each renting customer's share of all current rentals (a sampling weight)."""
-    t = _current(spark, root, "rentals")
+    t = _current(spark, root, "rentals", rental_cols=["customer_id"])
     counts = t["rentals"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("rental_count"))
     total = t["rentals"].count()
     return counts.withColumn("weight", F.col("rental_count") / F.lit(float(total)))
@@ -271,7 +276,7 @@ def heavy_hitter_customers(spark: SparkSession, root: str, share: float = 0.01)
     The counts are exact: a partial hash aggregate per customer is as cheap as a sketch
     here (one row per customer and map task) and has no error.
     """
-    t = _current(spark, root, "rentals")
+    t = _current(spark, root, "rentals", rental_cols=["customer_id"])
     total = t["rentals"].count()
     counts = t["rentals"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_rentals"))
     return counts.where(F.col("est_rentals") >= F.lit(share * total))
@@ -284,7 +289,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM cur_rentals)"""
 
 def approx_distinct_customers_per_month(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct renting customers per month."""
-    t = _current(spark, root, "rentals")
+    t = _current(spark, root, "rentals", rental_cols=["customer_id", "rental_date"])
     return (t["rentals"].where(F.col("rental_date").isNotNull())
             .groupBy(F.trunc(F.to_date("rental_date"), "MM").alias("month"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")))
@@ -300,7 +305,8 @@ def _closed_durations(t: dict[str, DataFrame]) -> DataFrame:
 
 def rental_duration_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mean and longest duration in days of closed rentals per category name."""
-    t = _current(spark, root, "rentals", "inventory", "film_categories", "categories")
+    t = _current(spark, root, "rentals", "inventory", "film_categories", "categories",
+                 rental_cols=["inventory_id", "rental_date", "return_date"])
     return _closed_durations(t).groupBy("category").agg(
         F.count(F.lit(1)).alias("rentals"), F.avg("days").alias("avg_days"), F.max("days").alias("max_days"))
 
@@ -319,7 +325,8 @@ GROUP BY t.category"""
 def approx_duration_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of closed rental durations per category
     (rank error at most 1/10,000 of the category's rentals)."""
-    t = _current(spark, root, "rentals", "inventory", "film_categories", "categories")
+    t = _current(spark, root, "rentals", "inventory", "film_categories", "categories",
+                 rental_cols=["inventory_id", "rental_date", "return_date"])
     q = F.percentile_approx("days", [0.5, 0.9], 10000)
     agg = _closed_durations(t).groupBy("category").agg(F.count(F.lit(1)).alias("rentals"), q.alias("_q"))
     return agg.select("category", "rentals", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"))
@@ -327,7 +334,8 @@ def approx_duration_quantiles_by_category(spark: SparkSession, root: str) -> Dat
 
 def overdue_rentals(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rentals returned, or still out at ``as_of``, after their film's allowed period."""
-    t = _current(spark, root, "rentals", "inventory", "films")
+    t = _current(spark, root, "rentals", "inventory", "films",
+                 rental_cols=["customer_id", "inventory_id", "rental_date", "return_date"])
     joined = (t["rentals"].where(F.col("rental_date").isNotNull())
               .join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
               .join(t["films"].select("film_id", "rental_duration"), "film_id"))
@@ -351,7 +359,8 @@ FROM j WHERE e > due_date"""
 
 def rentals_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Current rentals and renting customers per customer country (resolved chains only)."""
-    t = _current(spark, root, "rentals", "customers", "addresses", "cities", "countries")
+    t = _current(spark, root, "rentals", "customers", "addresses", "cities", "countries",
+                 rental_cols=["customer_id"], customer_cols=["first_name", "last_name", "email", "address_id"])
     per_customer = t["rentals"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
     geo = customer_geography(t["customers"], t["addresses"], t["cities"], t["countries"]).select(
         "customer_id", "country")
@@ -369,7 +378,7 @@ GROUP BY co.country"""
 
 def rentals_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Current rentals and distinct rented films per film language."""
-    t = _current(spark, root, "rentals", "inventory", "films", "languages")
+    t = _current(spark, root, "rentals", "inventory", "films", "languages", rental_cols=["inventory_id"])
     per_copy = t["rentals"].groupBy("inventory_id").agg(F.count(F.lit(1)).alias("_n"))
     joined = (per_copy.join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
               .join(t["films"].select("film_id", "language_id"), "film_id")
@@ -387,7 +396,7 @@ GROUP BY l.name"""
 
 def holiday_vs_workday_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Average current rentals per day on US holidays, weekends and ordinary workdays."""
-    t = _current(spark, root, "rentals")
+    t = _current(spark, root, "rentals", rental_cols=["rental_date"])
     per_day = (t["rentals"].where(F.col("rental_date").isNotNull())
                .groupBy(F.to_date("rental_date").alias("day")).agg(F.count(F.lit(1)).alias("_n")))
     holidays = holidays_between_years_of(per_day, "day")
@@ -423,7 +432,7 @@ UNION SELECT CAST(return_date AS DATE) FROM rentals WHERE return_date IS NOT NUL
 
 def rental_date_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Calendar attributes of each current rental's start date."""
-    t = _current(spark, root, "rentals")
+    t = _current(spark, root, "rentals", rental_cols=["rental_date"])
     attrs = [c for c in date_attributes(F.to_date("rental_date"))]
     return t["rentals"].select("rental_id", *attrs)
 

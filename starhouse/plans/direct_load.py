@@ -30,7 +30,8 @@ FACT_COLUMNS = ["rental_key", "rental_id", "rental_date", "return_date", "custom
 
 def customer_rows(t: dict[str, DataFrame]) -> DataFrame:
     """Current customers whose address, city and country all resolve."""
-    return customer_geography(current_customers(t["customers"]), t["addresses"], t["cities"], t["countries"])
+    current = current_customers(t["customers"], ["first_name", "last_name", "email", "address_id"])
+    return customer_geography(current, t["addresses"], t["cities"], t["countries"])
 
 
 def film_rows(t: dict[str, DataFrame]) -> DataFrame:
@@ -87,7 +88,8 @@ def direct_star(t: dict[str, DataFrame], existing: dict[str, DataFrame | None] |
     dim_film = keep("dim_film", keyed_dimension(
         film_rows(t), "film_id", "film_key", DIM_FILM_COLUMNS, existing.get("dim_film")))
     dim_date = keep("dim_date", date_rows(t["rentals"], existing.get("dim_date"), holidays))
-    rows = fact_rows(current_rentals(t["rentals"]), t["inventory"], dim_customer, dim_film)
+    rentals = current_rentals(t["rentals"], ["rental_date", "return_date", "inventory_id", "customer_id"])
+    rows = fact_rows(rentals, t["inventory"], dim_customer, dim_film)
     if not key_fact:
         return {"dim_customer": dim_customer, "dim_film": dim_film, "dim_date": dim_date, "fact_rentals": rows}
     old_fact = existing.get("fact_rentals")

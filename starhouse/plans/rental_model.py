@@ -14,14 +14,25 @@ GEOGRAPHY_COLUMNS = ["customer_id", "first_name", "last_name", "email", "address
 FILM_LABEL_COLUMNS = ["film_id", "title", "description", "release_year", "language", "category"]
 
 
-def current_rentals(rentals: DataFrame) -> DataFrame:
-    """Per rental_id the row with the latest last_update."""
-    return latest_by_key(rentals, "rental_id")
+def _narrow(df: DataFrame, key: str, columns) -> DataFrame:
+    if not columns:
+        return df
+    keep = [key, "last_update"] + [c for c in columns if c not in (key, "last_update")]
+    return df.select(*keep)
 
 
-def current_customers(customers: DataFrame) -> DataFrame:
-    """Per customer_id the row with the latest last_update."""
-    return latest_by_key(customers, "customer_id")
+def current_rentals(rentals: DataFrame, columns=None) -> DataFrame:
+    """Per rental_id the row with the latest last_update.
+
+    ``columns`` limits the result (and so the Parquet scan) to the columns a job needs;
+    rows tied on (rental_id, last_update) are copies, so any subset picks the same values.
+    """
+    return latest_by_key(_narrow(rentals, "rental_id", columns), "rental_id")
+
+
+def current_customers(customers: DataFrame, columns=None) -> DataFrame:
+    """Per customer_id the row with the latest last_update (``columns`` as for rentals)."""
+    return latest_by_key(_narrow(customers, "customer_id", columns), "customer_id")
 
 
 def customer_geography(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
