@@ -151,7 +151,7 @@ def registered_columns(spark: SparkSession, database: str) -> DataFrame:
     rows = []
     if spark.catalog.databaseExists(database):
         for table in spark.catalog.listTables(database):
-            for col in spark.catalog.listColumns(table.name, database):
+            for col in spark.catalog.listColumns(f"{database}.{table.name}"):
                 rows.append((table.name, col.name, col.dataType))
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
 
