@@ -467,3 +467,24 @@ def preview_customers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 PREVIEW_CUSTOMERS_SQL = f"""WITH {CURRENT_ROWS_CTES}
 SELECT * FROM cur_customers ORDER BY customer_id LIMIT 5"""
+
+
+def revenue_per_store_month(spark: SparkSession, root: str) -> DataFrame:
+    """Rental income per store of the copy and calendar month: current rentals with a start
+    whose copy and film resolve, each earning its film's rental rate."""
+    t = _current(spark, root, "rentals", "inventory", "films", rental_cols=["inventory_id", "rental_date"])
+    per_copy_month = (t["rentals"].where(F.col("rental_date").isNotNull())
+                      .groupBy("inventory_id", F.trunc(F.to_date("rental_date"), "MM").alias("month"))
+                      .agg(F.count(F.lit(1)).alias("_n")))
+    joined = (per_copy_month.join(t["inventory"].select("inventory_id", "film_id", "store_id"), "inventory_id")
+              .join(t["films"].select("film_id", "rental_rate"), "film_id"))
+    return joined.groupBy("store_id", "month").agg(
+        F.sum("_n").cast("long").alias("rentals"),
+        F.round(F.sum(F.col("_n") * F.col("rental_rate")), 2).alias("revenue"))
+
+
+REVENUE_PER_STORE_MONTH_SQL = f"""WITH {CURRENT_ROWS_CTES}
+SELECT i.store_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month, count(*) AS rentals,
+       round(sum(f.rental_rate), 2) AS revenue
+FROM cur_rentals r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN films f ON f.film_id = i.film_id
+WHERE r.rental_date IS NOT NULL GROUP BY 1, 2"""
