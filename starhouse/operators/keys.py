@@ -13,15 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.runtime import cut_lineage
+from starhouse.runtime import cut_lineage, target_partitions
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return num_partitions or target_partitions(df)
 
 
 def _ordered_and_tagged(df: DataFrame, order_cols: list, num_partitions: int | None) -> DataFrame:

@@ -125,3 +125,20 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
 def has_partitions(spark: SparkSession, path: str) -> bool:
     """Whether a partitioned dataset at ``path`` holds at least one partition folder."""
     return any("=" in name for name in list_subfolders(spark, path))
+
+
+#: Aim for range partitions of about this many bytes (as Catalyst estimates them).
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 100_000
+
+
+def target_partitions(df: DataFrame, bytes_per_partition: int = TARGET_PARTITION_BYTES) -> int:
+    """A partition count for a range repartition of ``df``: the optimizer's size estimate
+    divided by ``bytes_per_partition``, at least ``spark.sql.shuffle.partitions``. The
+    estimate comes from the plan's statistics (file sizes for scans), so no job runs."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # statistics are an optimization hint only; fall back to the floor
+        return floor
+    return max(floor, min(MAX_RANGE_PARTITIONS, -(-size // bytes_per_partition)))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.runtime import target_partitions
+
 PARTITION_COLUMN = "date_partition"
 
 
@@ -24,7 +26,7 @@ def with_day(df: DataFrame, time_col: str, partition_col: str = PARTITION_COLUMN
 def write_days(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN,
                sort_cols: list | None = None, num_partitions: int | None = None) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the days present."""
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or target_partitions(df)
     order = [F.col(partition_col)] + [F.col(c) if isinstance(c, str) else c for c in (sort_cols or [])]
     (df.repartitionByRange(n, *order)
        .write.mode("overwrite")
