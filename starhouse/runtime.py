@@ -132,13 +132,30 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 MAX_RANGE_PARTITIONS = 100_000
 
 
+_UNKNOWN_SIZE = 1 << 60
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The summed size of the plan's input relations (file sizes for scans), from the
+    optimizer's statistics, so no job runs. Inputs of unknown size count as 0; join and
+    aggregate estimates are not used, because without cost-based statistics Spark
+    estimates a join as the product of its inputs."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = 0
+    for i in range(leaves.size()):
+        size = int(str(leaves.apply(i).stats().sizeInBytes()))
+        if size < _UNKNOWN_SIZE:
+            total += size
+    return total
+
+
 def target_partitions(df: DataFrame, bytes_per_partition: int = TARGET_PARTITION_BYTES) -> int:
-    """A partition count for a range repartition of ``df``: the optimizer's size estimate
-    divided by ``bytes_per_partition``, at least ``spark.sql.shuffle.partitions``. The
-    estimate comes from the plan's statistics (file sizes for scans), so no job runs."""
+    """A partition count for a range repartition of ``df``: the size of its inputs divided
+    by ``bytes_per_partition``, at least ``spark.sql.shuffle.partitions`` and at most
+    ``MAX_RANGE_PARTITIONS``."""
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = input_bytes(df)
     except Exception:  # statistics are an optimization hint only; fall back to the floor
         return floor
     return max(floor, min(MAX_RANGE_PARTITIONS, -(-size // bytes_per_partition)))
