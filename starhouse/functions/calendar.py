@@ -63,3 +63,10 @@ def add_days(c, days) -> Column:
     """A timestamp plus a whole number of days (a Column or an int)."""
     n = days if isinstance(days, Column) else F.lit(days)
     return _col(c) + F.make_dt_interval(n)
+
+
+def wall_clock(value) -> Column:
+    """A timestamp-without-time-zone literal from a ``datetime`` (or ISO text), built from
+    text so the session time zone never shifts it."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

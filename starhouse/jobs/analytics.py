@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.calendar import add_days, date_attributes, days_between
+from starhouse.functions.calendar import add_days, date_attributes, days_between, wall_clock
 from starhouse.functions.holidays import holidays_between_years_of
 from starhouse.jobs.sql_common import CURRENT_ROWS_CTES, us_holidays_cte
 from starhouse.operators.calendar_ops import activity_dates, date_spine
@@ -97,9 +97,9 @@ def inactive_customers(spark: SparkSession, root: str, as_of: dt.datetime = DEFA
     t = _current(spark, root, "rentals", "customers", rental_cols=["customer_id", "rental_date"],
                  customer_cols=["active"])
     since = as_of - dt.timedelta(days=180)
-    before = t["rentals"].where(F.col("rental_date") < F.lit(as_of))
+    before = t["rentals"].where(F.col("rental_date") < wall_clock(as_of))
     last = before.groupBy("customer_id").agg(F.max("rental_date").alias("last_rental_date"))
-    recent = before.where(F.col("rental_date") >= F.lit(since)).select("customer_id").distinct()
+    recent = before.where(F.col("rental_date") >= wall_clock(since)).select("customer_id").distinct()
     return (t["customers"].select("customer_id", "active")
             .join(recent, "customer_id", "left_anti")
             .join(last, "customer_id", "left"))
@@ -340,7 +340,7 @@ def overdue_rentals(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
               .join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
               .join(t["films"].select("film_id", "rental_duration"), "film_id"))
     due = add_days(F.col("rental_date"), F.col("rental_duration"))
-    end = F.coalesce(F.col("return_date"), F.lit(as_of).cast("timestamp_ntz"))
+    end = F.coalesce(F.col("return_date"), wall_clock(as_of))
     out = joined.select("rental_id", "customer_id", "film_id", due.alias("due_date"), end.alias("_end"),
                         F.col("return_date").isNull().alias("is_open"))
     return (out.where(F.col("_end") > F.col("due_date"))

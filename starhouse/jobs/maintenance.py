@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.calendar import date_attributes, horizon_end, horizon_start
+from starhouse.functions.calendar import date_attributes, horizon_end, horizon_start, wall_clock
 from starhouse.functions.holidays import us_holidays
 from starhouse.jobs.sql_common import DIRECT_STAR_CTES, us_holidays_cte
 from starhouse.operators.calendar_ops import DIM_DATE_COLUMNS, activity_dates, date_dimension, date_spine, flag_holidays
@@ -42,12 +42,12 @@ def incremental_customer_upsert(spark: SparkSession, root: str, cutoff: dt.datet
     """Build the customer dimension from rows before ``cutoff``, then apply the changed and
     new customers from rows at or after it as a type 1 upsert."""
     t = read_tables(spark, root, ("customers", "addresses", "cities", "countries"))
-    before = dict(t, customers=t["customers"].where(F.col("last_update") < F.lit(cutoff)))
+    before = dict(t, customers=t["customers"].where(F.col("last_update") < wall_clock(cutoff)))
     table_root = f"{out_root or new_run_folder(spark, 'customer-upsert')}/dim_customer"
     target = assign_surrogate_keys(customer_rows(before), ["customer_id"], "customer_key").select(
         *DIM_CUSTOMER_COLUMNS)
     write_new_version(target, table_root)
-    changed = latest_by_key(t["customers"].where(F.col("last_update") >= F.lit(cutoff)), "customer_id")
+    changed = latest_by_key(t["customers"].where(F.col("last_update") >= wall_clock(cutoff)), "customer_id")
     batch = customer_geography(changed, t["addresses"], t["cities"], t["countries"])
     return upsert_dimension_version(spark, table_root, batch, "customer_id", "customer_key")
 
@@ -91,8 +91,8 @@ def incremental_fact_upsert(spark: SparkSession, root: str, cutoff: dt.datetime
         keyed_dimension(film_rows(t), "film_id", "film_key",
                         ["film_key", "film_id", "title", "description", "release_year", "language", "category"],
                         None), f"{base}/dim_film"))
-    early = t["rentals"].where(F.col("last_update") < F.lit(cutoff))
-    late = t["rentals"].where(F.col("last_update") >= F.lit(cutoff))
+    early = t["rentals"].where(F.col("last_update") < wall_clock(cutoff))
+    late = t["rentals"].where(F.col("last_update") >= wall_clock(cutoff))
     state = assign_surrogate_keys(fact_rows(latest_by_key(early, "rental_id"), t["inventory"], dim_customer, dim_film),
                                   ["rental_id"], "rental_key").select(*FACT_COLUMNS)
     fact_root = f"{base}/fact_rentals"

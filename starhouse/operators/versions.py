@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starhouse.functions.calendar import wall_clock
+
 
 _FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                 T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -51,4 +53,4 @@ def latest_with_version_count(df: DataFrame, key: str, order_col: str = "last_up
 
 def rows_before(df: DataFrame, cutoff, order_col: str = "last_update") -> DataFrame:
     """Rows whose ``order_col`` is before ``cutoff`` (an as-of view of the extract)."""
-    return df.where(F.col(order_col) < F.lit(cutoff))
+    return df.where(F.col(order_col) < wall_clock(cutoff))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.calendar import add_days
+from starhouse.functions.calendar import add_days, wall_clock
 from starhouse.operators.keys import max_key
 from starhouse.operators.sampling import numbered_members, uniform_below, weighted_sample
 
@@ -35,7 +35,7 @@ def draw_rentals(spark: SparkSession, current: DataFrame, inventory: DataFrame,
               .withColumn("_g", F.col("_first") + uniform_below(F.col("_count"), seed, "copy", "draw"))
               .join(indexed.select("_g", "inventory_id"), "_g")
               .select("draw", "inventory_id"))
-    start = F.lit(as_of).cast("timestamp_ntz")
+    start = wall_clock(as_of)
     days = uniform_below(7, seed, "duration", "draw") + 1
     rows = customers.join(picked, "draw").select(
         (F.lit(int(next_id)) + F.col("draw")).alias("rental_id"),
