@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -135,15 +136,21 @@ MAX_RANGE_PARTITIONS = 100_000
 _UNKNOWN_SIZE = 1 << 60
 
 
+_SCAN_NODES = ("LogicalRelation", "DataSourceV2Relation", "HiveTableRelation")
+
+
 def input_bytes(df: DataFrame) -> int:
-    """The summed size of the plan's input relations (file sizes for scans), from the
-    optimizer's statistics, so no job runs. Inputs of unknown size count as 0; join and
-    aggregate estimates are not used, because without cost-based statistics Spark
-    estimates a join as the product of its inputs."""
+    """The summed size of the files or tables the plan scans, from the optimizer's
+    statistics, so no job runs. Other inputs (checkpointed or cached data, local rows)
+    count as 0: their statistics are carried over from the plan that produced them, and
+    without cost-based statistics Spark estimates a join as the product of its inputs."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     total = 0
     for i in range(leaves.size()):
-        size = int(str(leaves.apply(i).stats().sizeInBytes()))
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() not in _SCAN_NODES:
+            continue
+        size = int(str(leaf.stats().sizeInBytes()))
         if size < _UNKNOWN_SIZE:
             total += size
     return total
