@@ -80,10 +80,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     scratch_root(spark)
 
 
+_RUN_FOLDERS: list[str] = []
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared scratch root for one job run."""
+    """A fresh, unique folder under the shared scratch root for one job run. The folder is
+    remembered so that ``remove_run_folders`` can delete what this process made."""
     root = scratch_root(spark).rstrip("/")
-    return f"{root}/starhouse-runs/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/starhouse-runs/{label}-{uuid.uuid4().hex[:12]}"
+    _RUN_FOLDERS.append(path)
+    return path
+
+
+def remove_run_folders(spark: SparkSession) -> int:
+    """Delete the run folders this process created with ``new_run_folder`` (and nothing
+    else); returns how many existed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _RUN_FOLDERS:
+        hpath = jvm.org.apache.hadoop.fs.Path(_RUN_FOLDERS.pop())
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+            removed += 1
+    return removed
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
