@@ -3,10 +3,14 @@ answer of a search."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.byte_pair_encoding import encode_documents
 from starhouse.llm.mixing import mix_sources
+from starhouse.llm.quality_rules import apply_quality_rules
 from starhouse.llm.sharding import assign_shards
 from starhouse.sources.tables import read_table
 
@@ -22,3 +26,16 @@ def shard_corpus(spark: SparkSession, root: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = read_table(spark, root, "documents").select("doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return assign_shards(docs, "doc_id").select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "placed.shard", "placed.slot", "placed.grown_shard")
+
+
+def encode_corpus(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
+    """Number of tokens of each document, and checksums of its ids and of the text they decode to."""
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), path)
+    return encoded.select("doc_id", "encoded.n_tokens", F.sha2("encoded.ids", 256).alias("ids_sha256"), F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
+
+
+def filter_corpus_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts of each document and whether it is kept; documents labelled as good are the trusted text."""
+    trusted = read_table(spark, root, "labels").where("quality = 1")
+    return apply_quality_rules(read_table(spark, root, "documents"), trusted)
