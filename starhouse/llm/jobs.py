@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.byte_pair_encoding import encode_documents
+from starhouse.llm.languages import identify_languages
 from starhouse.llm.mixing import mix_sources
 from starhouse.llm.quality_rules import apply_quality_rules
 from starhouse.llm.sharding import assign_shards
 from starhouse.sources.tables import read_table
 
 
+def fold(folds: int):
+    """Fold of a document, by the checksum of its id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % folds
+
+
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:
     """How often the mix holds each document, with its size, its source's size and target."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
@@ -39,3 +45,10 @@ def filter_corpus_by_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts of each document and whether it is kept; documents labelled as good are the trusted text."""
     trusted = read_table(spark, root, "labels").where("quality = 1")
     return apply_quality_rules(read_table(spark, root, "documents"), trusted)
+
+
+def identify_corpus_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Main language of each document; four of five folds teach, the documents of the first are held out."""
+    docs = read_table(spark, root, "documents").withColumn("held_out", fold(5) == 0)
+    found = identify_languages(docs.select("doc_id", "held_out", "text"), docs.where(~F.col("held_out")).select("text", "lang"))
+    return found.select("doc_id", "held_out", F.col("languages.main").alias("lang_pred"), F.col("languages.share").alias("score"))
