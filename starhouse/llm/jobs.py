@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.byte_pair_encoding import encode_documents
+from starhouse.llm.code_search import nearest_codes, sign_codes
+from starhouse.llm.labelled import choose_labelled
 from starhouse.llm.languages import identify_languages
 from starhouse.llm.mixing import mix_sources
+from starhouse.llm.quality_classifier import score_quality
 from starhouse.llm.quality_rules import apply_quality_rules
 from starhouse.llm.sharding import assign_shards
+from starhouse.llm.toxicity import score_toxicity
 from starhouse.sources.tables import read_table
 
 
@@ -52,3 +56,24 @@ def identify_corpus_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").withColumn("held_out", fold(5) == 0)
     found = identify_languages(docs.select("doc_id", "held_out", "text"), docs.where(~F.col("held_out")).select("text", "lang"))
     return found.select("doc_id", "held_out", F.col("languages.main").alias("lang_pred"), F.col("languages.share").alias("score"))
+
+
+def score_corpus_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is toxic; four of five folds of the labels teach it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", fold(5) == 0)
+    labels = read_table(spark, root, "labels").where(fold(5) != 0)
+    scored = score_toxicity(docs, choose_labelled(docs, labels, "toxic"))
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def classify_corpus_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each document by its text, by its metadata and by both, and whether it is kept."""
+    docs = read_table(spark, root, "documents")
+    scored = score_quality(docs, choose_labelled(docs, read_table(spark, root, "labels"), "quality"))
+    return scored.select("doc_id", "quality.*")
+
+
+def search_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector, the ten nearest of all vectors by the Hamming distance of their sign codes."""
+    codes = sign_codes(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    return nearest_codes(codes, codes.where("id % 100 = 0"), k=10)

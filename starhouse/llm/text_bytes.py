@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 #: longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
 
+#: A slice has at most this many texts, so that the number of a text fits into 16 bits.
+SLICE_ROWS = 1 << 16
+
 #: Bytes of a word: all but the space and the control characters 9 to 13.
 WORD_BYTES = np.ones(256, dtype=bool)
 WORD_BYTES[[9, 10, 11, 12, 13, 32]] = False
@@ -29,22 +32,24 @@ _VALUES = np.random.default_rng(20_240_229).integers(1, 1 << 63, 256, dtype=np.u
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut record batches into slices of about ``SLICE_BYTES`` of text. Yields each slice
-    with the bytes of its texts and the offset at which each text starts; NULL counts as an
-    empty text."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
-        row = 0
-        while row < len(texts):
-            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
-            yield batch.slice(row, end - row), data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
-            row = end
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into slices of about ``SLICE_BYTES`` of text. Yields the row at which
+    each slice begins, the bytes of its texts and the offset at which each text starts, with
+    the end of the last; NULL counts as an empty text."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    if not len(texts):
+        return
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+    row = 0
+    while row < len(texts):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        end = min(end, row + SLICE_ROWS)
+        yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
+        row = end
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
