@@ -30,7 +30,7 @@ _FOUND = "query bigint, code bigint, distance int"
 def sign_codes(vectors: DataFrame, id: str, vector: str) -> DataFrame:
     """``id`` and ``code`` of each vector: bit i is set if component i is above 0, for up to 64
     components. Rows with a NULL id or vector have no code and are left out."""
-    bits = F.transform(vector, lambda x, i: F.when(F.coalesce(x > 0, F.lit(False)) & (i < BITS), F.expr("1L")).otherwise(F.expr("0L")))
+    bits = F.transform(vector, lambda x, i: F.when(F.coalesce((x > 0) & ~F.isnan(x), F.lit(False)), F.expr("1L")).otherwise(F.expr("0L")))
     code = F.aggregate(F.reverse(F.slice(bits, 1, BITS)), F.expr("0L"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
     return vectors.where(F.col(id).isNotNull() & F.col(vector).isNotNull()).select(F.col(id).cast("long").alias("id"), code.alias("code"))
 

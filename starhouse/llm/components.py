@@ -1,0 +1,36 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starhouse.runtime import cut_lineage
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its smallest connected node, for every node of ``links`` (``a``, ``b``).
+
+    In turns, every node links its larger, then its smaller neighbours to the smallest node it
+    knows, until each node is linked to its component's smallest node only. The number of turns
+    grows with the logarithm of the longest path, and a node of very many links is a partial
+    minimum in every task rather than one group.
+    """
+    edges = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = _state(edges)
+    while state[0]:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        linked = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = cut_lineage(linked.unionByName(least.select("a", F.col("m").alias("b"))).where("a != b").distinct())
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.byte_pair_encoding import encode_documents
 from starhouse.llm.code_search import nearest_codes, sign_codes
+from starhouse.llm.jaccard_join import group_similar
 from starhouse.llm.labelled import choose_labelled
 from starhouse.llm.languages import identify_languages
 from starhouse.llm.mixing import mix_sources
@@ -77,3 +78,8 @@ def search_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every hundredth vector, the ten nearest of all vectors by the Hamming distance of their sign codes."""
     codes = sign_codes(read_table(spark, root, "embeddings"), "vec_id", "embedding")
     return nearest_codes(codes, codes.where("id % 100 = 0"), k=10)
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number of word shingles of each document and the group of similar documents that it belongs to."""
+    return group_similar(read_table(spark, root, "documents"))
