@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.byte_pair_encoding import encode_documents
 from starhouse.llm.code_search import nearest_codes, sign_codes
+from starhouse.llm.context_tree import score_probability
 from starhouse.llm.jaccard_join import group_similar
 from starhouse.llm.labelled import choose_labelled
 from starhouse.llm.languages import identify_languages
@@ -83,3 +84,9 @@ def search_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Number of word shingles of each document and the group of similar documents that it belongs to."""
     return group_similar(read_table(spark, root, "documents"))
+
+
+def score_corpus_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document under a context tree and under single words; six of seven folds teach both."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", (fold(7) != 2).alias("learned"))
+    return score_probability(docs).withColumn("held_out", ~F.col("learned")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
