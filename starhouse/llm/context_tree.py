@@ -3,8 +3,12 @@
 Every byte is eight binary decisions. For each decision, all contexts from none to the last
 ``DEPTH`` bytes have Krichevsky-Trofimov estimates, and the tree weighs them by how well they
 coded the training text. A context reaches back to the start of its word, so a word has one
-probability wherever it stands: the tree is grown from word counts, each different word is
+probability wherever it stands: trees are grown from word counts, each different word is
 scored once, and documents sum up the scores of their words.
+
+One tree is grown for each kind of training text, such as a language. A document's probability
+is the average over the trees, each weighed by its share of the training documents, so which
+kind a document is of need not be known: its own words decide.
 """
 
 from __future__ import annotations
@@ -24,6 +28,9 @@ from starhouse.runtime import cut_lineage
 #: Bytes of context. With the byte that follows, they fit into one 64-bit number.
 DEPTH = 6
 
+#: At most this many trees are grown. The kinds with the fewest documents share the last one.
+TREES = 6
+
 #: A text's end. Being white space, it can't be mistaken for a word.
 END = b"\n"
 _END_HASH = int(RangeHashes(np.frombuffer(END, dtype=np.uint8)).of(np.array([0]), np.array([1])).view(np.int64)[0])
@@ -43,24 +50,33 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros, True) + _log_gamma(ones, True) - _log_gamma(zeros + ones, False) - math.log(math.pi)
 
 
+def _per_key(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums of each column of ``values`` by key."""
+    return np.column_stack([np.bincount(at, column, size) for column in values.T])
+
+
 class _Level:
-    """Decisions of one context length: their counts, their estimates and the weight of these."""
+    """Decisions of one context length: their counts, their estimates and the weight of these.
+    There is one column for each tree."""
 
     def __init__(self, keys: np.ndarray, bits: np.ndarray, counts: np.ndarray):
         self.keys, self.at = np.unique(keys, return_inverse=True)
-        self.ones = np.bincount(self.at, counts * bits, len(self.keys))
-        self.zeros = np.bincount(self.at, counts, len(self.keys)) - self.ones
-        self.log = self.estimate = _log_estimate(self.zeros, self.ones)
-        self.own = np.ones(len(self.keys))
+        ones = _per_key(self.at, counts * bits[:, None], len(self.keys))
+        every = _per_key(self.at, counts, len(self.keys))
+        self.log = self.estimate = _log_estimate(every - ones, ones)
+        self.one = (ones + 0.5) / (every + 1)
+        self.own = np.ones_like(ones)
 
     def weigh(self, longer: np.ndarray) -> None:
         """Mix the estimates with the log probabilities that the longer contexts reached together."""
         self.own = 1 / (1 + np.exp(np.clip(longer - self.estimate, -700, 700)))
         self.log = np.logaddexp(self.estimate, longer) - math.log(2)
 
-    def predict(self, bits: np.ndarray, longer: np.ndarray | float) -> np.ndarray:
-        chance = (np.where(bits == 1, self.ones[self.at], self.zeros[self.at]) + 0.5) / (self.zeros + self.ones + 1)[self.at]
-        return self.own[self.at] * chance + (1 - self.own[self.at]) * longer
+
+def _predict(level: tuple[np.ndarray, np.ndarray], at: np.ndarray, bits: np.ndarray, longer: np.ndarray | float) -> np.ndarray:
+    """Probability of each bit, given that under the longer contexts."""
+    own, one = level[0][at], level[1][at]
+    return own * np.where(bits[:, None] == 1, one, 1 - one) + (1 - own) * longer
 
 
 def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,88 +90,120 @@ def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _levels(grams: np.ndarray, counts: np.ndarray, least: int, most: int) -> tuple[list[_Level], np.ndarray]:
     """Weighted levels of the context lengths from ``most`` down to ``least``, and the bits."""
     contexts, places, bits = _decisions(grams)
-    counts = np.repeat(counts.astype(np.float64), 8)
+    counts = np.repeat(counts, 8, axis=0)
     levels: list[_Level] = []
     for length in range(most, least - 1, -1):
         level = _Level((contexts & (1 << 8 * length) - 1) << 8 | places, bits, counts)
         if levels:
             longer = levels[-1]
             parent = np.searchsorted(level.keys, (longer.keys >> 8 & (1 << 8 * length) - 1) << 8 | longer.keys & 0xFF)
-            level.weigh(np.bincount(parent, longer.log, len(level.keys)))
+            level.weigh(_per_key(parent, longer.log, len(level.keys)))
         levels.append(level)
     return levels, bits
 
 
+def _columns(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """The columns ``name``0, ``name``1 and so on, side by side."""
+    return np.column_stack([np.asarray(rows.column(c), dtype=np.float64) for c in rows.schema.names if c.startswith(name)])
+
+
+def _named(name: str, values: np.ndarray) -> dict[str, pa.Array]:
+    return {f"{name}{k}": pa.array(column) for k, column in enumerate(values.T)}
+
+
 def _reached(rows: pa.Table) -> pa.Table:
     """Log probability reached by the contexts of two and more bytes, by their last byte and the decision."""
-    levels, _ = _levels(rows.column("gram").to_numpy(), rows.column("count").to_numpy(), 2, DEPTH)
+    levels, _ = _levels(rows.column("gram").to_numpy(), _columns(rows, "count"), 2, DEPTH)
     keys, at = np.unique((levels[-1].keys >> 8 & 0xFF) << 8 | levels[-1].keys & 0xFF, return_inverse=True)
-    return pa.table({"key": pa.array(keys), "log": pa.array(np.bincount(at, levels[-1].log, len(keys)))})
+    return pa.table({"key": pa.array(keys), **_named("log", _per_key(at, levels[-1].log, len(keys)))})
 
 
 def _score_grams(short: dict[str, np.ndarray]):
     """Scores every byte in its context. ``short`` has the levels of no and of one byte of context."""
     def score(rows: pa.Table) -> pa.Table:
         grams = rows.column("gram").to_numpy()
-        levels, bits = _levels(grams, rows.column("count").to_numpy(), 2, DEPTH)
+        levels, bits = _levels(grams, _columns(rows, "count"), 2, DEPTH)
         chance: np.ndarray | float = 0.5
         for level in levels:
-            chance = level.predict(bits, chance)
+            chance = _predict((level.own, level.one), level.at, bits, chance)
         contexts, places, _ = _decisions(grams)
-        for keys, own, one in (short["one"], short["none"]):
-            at = np.searchsorted(keys, ((contexts & 0xFF) << 8 | places) if len(keys) > 255 or keys[-1] > 255 else places)
-            chance = own[at] * np.where(bits == 1, one[at], 1 - one[at]) + (1 - own[at]) * chance
-        return pa.table({"gram": pa.array(grams), "log": pa.array(np.log10(chance).reshape(-1, 8).sum(axis=1))})
+        for name, wanted in (("one", (contexts & 0xFF) << 8 | places), ("none", places)):
+            keys, *level = short[name]
+            chance = _predict(level, np.searchsorted(keys, wanted), bits, chance)
+        return pa.table({"gram": pa.array(grams), **_named("log", np.log10(chance).reshape(len(grams), 8, -1).sum(axis=1))})
     return score
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each slice of texts with their number in training texts."""
+    """The words of each slice of texts with their number in training texts, by kind. Texts of
+    kind -1 are not learned from; their words count 0."""
     for batch in batches:
-        learned = np.asarray(batch.column("learned").cast(pa.int8()), dtype=np.int64)
+        kinds = np.asarray(batch.column("kind"), dtype=np.int64)
         for row, data, offsets in text_slices(batch.column("text")):
             starts, ends, first = find_words(data, offsets)
-            data = LOWER[data]
-            training = np.repeat(learned[row:row + len(offsets) - 1], np.diff(first))
+            data, own = LOWER[data], kinds[row:row + len(offsets) - 1]
             _, at, inverse = np.unique(RangeHashes(data).of(starts, ends), return_index=True, return_inverse=True)
+            pairs, counts = np.unique(inverse * (TREES + 1) + np.repeat(own, np.diff(first)) + 1, return_counts=True)
             text = data.tobytes()
             words = [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            counts = np.bincount(inverse, training, len(at)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"word": pa.array([*words, END], pa.binary()), "count": pa.array([*counts, int(learned[row:row + len(offsets) - 1].sum())], pa.int64())})
+            texts = np.bincount(own + 1, minlength=TREES + 1)
+            kind = np.concatenate([pairs % (TREES + 1), np.arange(TREES + 1)]) - 1
+            yield pa.RecordBatch.from_pydict({
+                "word": pa.array([*(words[i] for i in (pairs // (TREES + 1)).tolist()), *[END] * (TREES + 1)], pa.binary()),
+                "kind": pa.array(kind, pa.int32()), "count": pa.array(np.where(kind < 0, 0, np.concatenate([counts, texts])), pa.int64())})
+
+
+def _spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' hashes, their lengths with the space after them, and for every byte of these,
+    the byte behind its context."""
+    data = np.frombuffer(b"".join(w if w == END else w + b" " for w in words), dtype=np.uint8)
+    inner = np.array([len(w) for w in words], dtype=np.int64)
+    lengths = inner + np.array([w != END for w in words], dtype=np.int64)
+    starts = np.cumsum(lengths) - lengths
+    begins, place = np.repeat(starts, lengths), np.arange(len(data))
+    grams = data.astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        before = place - back
+        byte = np.where(before >= begins, data[np.maximum(before, 0)], np.where(before == begins - 1, 32, 0))
+        grams |= byte.astype(np.int64) << 8 * back
+    return RangeHashes(data).of(starts, starts + inner).view(np.int64), lengths, grams
+
+
+def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every byte of each word."""
+    for batch in batches:
+        hashes, lengths, grams = _spell(batch.column("word").to_pylist())
+        yield pa.RecordBatch.from_pydict({"word": pa.array(np.repeat(hashes, lengths)), "gram": pa.array(grams)})
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words' hashes instead of the words."""
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"word": pa.array(_spell(batch.column("word").to_pylist())[0]), "_count": batch.column("_count")})
 
 
-def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every byte of each word, and the space after it: the byte behind its context."""
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte follows its context, for some of the words."""
     for batch in batches:
-        for start in range(0, batch.num_rows, 100_000):
-            rows = batch.slice(start, 100_000)
-            words = rows.column("word").to_pylist()
-            data = np.frombuffer(b"".join(w if w == END else w + b" " for w in words), dtype=np.uint8)
-            lengths = np.array([len(w) + (w != END) for w in words], dtype=np.int64)
-            ends = np.cumsum(lengths)
-            begins = np.repeat(ends - lengths, lengths)
-            inner = np.array([len(w) for w in words], dtype=np.int64)
-            hashes = RangeHashes(data).of(ends - lengths, ends - lengths + inner).view(np.int64)
-            place = np.arange(len(data))
-            grams = data.astype(np.int64)
-            for back in range(1, DEPTH + 1):
-                before = place - back
-                byte = np.where(before >= begins, data[np.maximum(before, 0)], np.where(before == begins - 1, 32, 0))
-                grams |= byte.astype(np.int64) << 8 * back
-            yield pa.RecordBatch.from_pydict({"word": pa.array(np.repeat(hashes, lengths)), "gram": pa.array(grams), "count": pa.array(np.repeat(np.asarray(rows.column("count")), lengths))})
+        _, lengths, grams = _spell(batch.column("word").to_pylist())
+        grams, at = np.unique(grams, return_inverse=True)
+        yield pa.RecordBatch.from_pydict({"gram": pa.array(grams), **_named("count", _per_key(at, np.repeat(_columns(batch, "count"), lengths, axis=0), len(grams)))})
+
+
+def _sums(rows: DataFrame, by, name: str) -> DataFrame:
+    return rows.groupBy(by).agg(*[F.sum(c).alias(c) for c in rows.columns if c.startswith(name)])
 
 
 def _short_levels(grams: DataFrame, reached: DataFrame) -> dict[str, tuple[np.ndarray, ...]]:
     """The levels of no and of one byte of context. They have at most 65,536 decisions."""
-    counts = grams.groupBy((F.col("gram").bitwiseAND(0xFFFF)).alias("gram")).agg(F.sum("count").alias("count")).toPandas()
-    longer = reached.groupBy("key").agg(F.sum("log").alias("log")).toPandas().sort_values("key")
-    symbols = counts["gram"].to_numpy()
-    contexts, places, bits = _decisions(symbols)
-    weights = np.repeat(counts["count"].to_numpy().astype(np.float64), 8)
+    counts = _sums(grams.withColumn("gram", F.col("gram").bitwiseAND(0xFFFF)), "gram", "count").toArrow()
+    longer = _sums(reached, "key", "log").orderBy("key").toArrow()
+    contexts, places, bits = _decisions(counts.column("gram").to_numpy())
+    weights = np.repeat(_columns(counts, "count"), 8, axis=0)
     one, none = _Level((contexts & 0xFF) << 8 | places, bits, weights), _Level(places, bits, weights)
-    one.weigh(longer["log"].to_numpy())
-    none.weigh(np.bincount(np.searchsorted(none.keys, one.keys & 0xFF), one.log, len(none.keys)))
-    return {name: (level.keys, level.own, (level.ones + 0.5) / (level.zeros + level.ones + 1)) for name, level in (("one", one), ("none", none))}
+    one.weigh(_columns(longer, "log"))
+    none.weigh(_per_key(np.searchsorted(none.keys, one.keys & 0xFF), one.log, len(none.keys)))
+    return {"one": (one.keys, one.own, one.one), "none": (none.keys, none.own, none.one)}
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,45 +227,63 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
-def _sum_up(rows: pa.Table) -> pa.Table:
-    """Adds up the words' scores for each text of a slice."""
-    words, texts = rows.column("word").to_pylist(), rows.column("texts").to_pylist()
-    titles = words.index(None)
-    keys = np.frombuffer(texts.pop(titles), dtype=np.int64)
-    lengths = np.array([len(t) // 2 for t in texts])
-    owners = np.frombuffer(b"".join(texts), dtype=np.uint16)
-    column = lambda name: np.repeat(np.delete(np.asarray(rows.column(name).to_numpy(), dtype=np.float64), titles), lengths)
-    total = lambda values: np.bincount(owners, values, len(keys))
-    return pa.table({"key": pa.array(keys), "n_tokens": pa.array(np.bincount(owners, minlength=len(keys)).astype(np.int64)),
-                     "n_known": pa.array(total(column("known")).astype(np.int64)), "base_score": pa.array(total(column("base"))), "score": pa.array(total(column("log")))})
+def _sum_up(shares: np.ndarray):
+    """Adds up the words' scores for each text of a slice, and averages the trees by their shares."""
+    def sum_up(rows: pa.Table) -> pa.Table:
+        words, texts = rows.column("word").to_pylist(), rows.column("texts").to_pylist()
+        titles = words.index(None)
+        keys = np.frombuffer(texts.pop(titles), dtype=np.int64)
+        lengths = np.array([len(t) // 2 for t in texts])
+        owners = np.frombuffer(b"".join(texts), dtype=np.uint16)
+        total = lambda name: _per_key(owners, np.repeat(np.delete(_columns(rows, name), titles, axis=0), lengths, axis=0), len(keys))
+        logs = total("log") + np.log10(shares)
+        most = logs.max(axis=1, keepdims=True)
+        score = most[:, 0] + np.log10((10.0 ** (logs - most)).sum(axis=1))
+        return pa.table({"key": pa.array(keys), "n_tokens": pa.array(np.bincount(owners, minlength=len(keys)).astype(np.int64)),
+                         "n_known": pa.array(total("known")[:, 0].astype(np.int64)), "base_score": pa.array(total("base")[:, 0]), "score": pa.array(score)})
+    return sum_up
 
 
 def score_probability(docs: DataFrame) -> DataFrame:
-    """Log10 probabilities of the texts of ``docs`` (``doc_id``, ``text``, ``learned``), learned from those with ``learned``.
-
-    A text counts as its lower-cased (A-Z) words and one end. Returns, per row, ``doc_id``,
-    ``learned``, ``n_tokens``, ``n_known`` (tokens that occur in a learned text), ``train_tokens``,
-    ``base_score`` (single words, smoothed by one) and ``score`` (the context tree). A NULL text is an
-    empty one. If nothing is learned, all contexts are even. ``docs`` should be read from files or a
-    checkpoint, so that a retried task sees the same rows.
+    """Log10 probabilities of the texts of ``docs`` (``doc_id``, ``text``, ``learned``, ``kind``), learned from those with ``learned``.
+
+    ``kind`` sorts the learned texts into trees; it is no input of a score. A text counts as its
+    lower-cased (A-Z) words and one end. Returns, per row, ``doc_id``, ``learned``, ``n_tokens``,
+    ``n_known`` (tokens that occur in a learned text), ``train_tokens``, ``base_score`` (single words,
+    smoothed by one) and ``score`` (the context trees). A NULL text is an empty one, a NULL kind a
+    kind of its own. If nothing is learned, all bits are even. ``docs`` should be read from files or
+    a checkpoint, so that a retried task sees the same rows.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("learned", F.lit(False)).alias("learned"))
+    docs = docs.select("doc_id", "text", F.coalesce("learned", F.lit(False)).alias("learned"), "kind")
     parts = 4 * docs.sparkSession.sparkContext.defaultParallelism
-    words = cut_lineage(docs.select("text", "learned").mapInArrow(_count_words, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, different = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
-    spelled = words.mapInArrow(_spell, "word bigint, gram bigint, count bigint")
-    grams = cut_lineage(spelled.groupBy("gram").agg(F.sum("count").alias("count")))
-    near = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(parts)).alias("part")
-    dealt = grams.select("gram", "count", near)
+    kinds = docs.where("learned").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(TREES - 1).collect()
+    trees = range(len(kinds) + 1)
+    number = F.lit(len(kinds))
+    for k, kind in enumerate(kinds):
+        number = F.when(F.col("kind").eqNullSafe(kind["kind"]), k).otherwise(number)
+    counted = docs.select("text", F.when(F.col("learned"), number).otherwise(-1).alias("kind")).mapInArrow(_count_words, "word binary, kind int, count bigint")
+    by_tree = [F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(f"count{k}") for k in trees]
+    words = cut_lineage(counted.groupBy("word").agg(*by_tree))
+    every = sum((F.col(f"count{k}") for k in trees), F.lit(0))
+    tokens, different = words.agg(F.coalesce(F.sum(every), F.lit(0)), F.count(F.when(every > 0, 1))).first()
+    ends = words.where(F.col("word") == F.lit(bytearray(END))).drop("word").first() or [0] * len(trees)
+    shares = (np.array(ends, dtype=np.float64) + 0.5) / (sum(ends) + 0.5 * len(trees))
+
+    fields = lambda name: ", ".join(f"{name}{k} double" for k in trees)
+    grams = cut_lineage(_sums(words.mapInArrow(_count_grams, f"gram bigint, {fields('count')}"), "gram", "count"))
+    dealt = grams.withColumn("part", F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(parts)))
     if grams.isEmpty():
-        scores = grams.select("gram", F.lit(0.0).alias("log"))
+        scores = grams.select("gram", *[F.lit(0.0).alias(f"log{k}") for k in trees])
     else:
-        short = _short_levels(grams, dealt.groupBy("part").applyInArrow(_reached, "key bigint, log double"))
-        scores = dealt.groupBy("part").applyInArrow(_score_grams(short), "gram bigint, log double")
-    counts = spelled.join(scores, "gram").groupBy("word").agg(F.max("count").alias("_count"), F.sum("log").alias("log"))
-    base = F.log10((F.col("_count") + 1) / F.lit(float(tokens + different + 1)))
-    scored = cut_lineage(counts.select("word", (F.col("_count") > 0).cast("int").alias("known"), base.alias("base"), "log"))
+        short = _short_levels(grams, dealt.groupBy("part").applyInArrow(_reached, f"key bigint, {fields('log')}"))
+        scores = dealt.groupBy("part").applyInArrow(_score_grams(short), f"gram bigint, {fields('log')}")
+    logs = _sums(words.select("word").mapInArrow(_spelled, "word bigint, gram bigint").join(scores, "gram"), "word", "log")
+    hashes = words.select("word", every.alias("_count")).mapInArrow(_hashed, "word bigint, _count bigint")
+    base = F.log10((F.col("_count") + 1) / F.lit(float(tokens + different + 1))).alias("base")
+    scored = cut_lineage(logs.join(hashes, "word").select("word", (F.col("_count") > 0).cast("int").alias("known"), base, *[f"log{k}" for k in trees]))
+
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     listed = keyed.select("key", "text").mapInArrow(_list_words, "slice bigint, word bigint, texts binary").join(scored, "word", "left")
-    summed = listed.groupBy("slice").applyInArrow(_sum_up, "key bigint, n_tokens bigint, n_known bigint, base_score double, score double").dropDuplicates(["key"])
+    result = "key bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    summed = listed.groupBy("slice").applyInArrow(_sum_up(shares), result).dropDuplicates(["key"])
     return keyed.select("doc_id", "learned", "key").join(summed, "key").select("doc_id", "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
