@@ -13,8 +13,9 @@ kind a document is of need not be known: its own words decide.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,11 @@ DEPTH = 6
 #: At most this many trees are grown. The kinds with the fewest documents share the last one.
 TREES = 6
 
+#: Words whose bytes are looked up together, so that a byte that many share in the same context
+#: is asked for once. Their numbers have 16 bits.
+WORDS_LISTED = 60_000
+_LISTED = "slice bigint, item bigint, owners binary"
+
 #: A text's end. Being white space, it can't be mistaken for a word.
 END = b"\n"
 _END_HASH = int(RangeHashes(np.frombuffer(END, dtype=np.uint8)).of(np.array([0]), np.array([1])).view(np.int64)[0])
@@ -153,7 +159,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "kind": pa.array(kind, pa.int32()), "count": pa.array(np.where(kind < 0, 0, np.concatenate([counts, texts])), pa.int64())})
 
 
-def _spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spell(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words' hashes, their lengths with the space after them, and for every byte of these,
     the byte behind its context."""
     data = np.frombuffer(b"".join(w if w == END else w + b" " for w in words), dtype=np.uint8)
@@ -169,11 +175,42 @@ def _spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return RangeHashes(data).of(starts, starts + inner).view(np.int64), lengths, grams
 
 
-def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every byte of each word."""
-    for batch in batches:
-        hashes, lengths, grams = _spell(batch.column("word").to_pylist())
-        yield pa.RecordBatch.from_pydict({"word": pa.array(np.repeat(hashes, lengths)), "gram": pa.array(grams)})
+def _listed(number: int, items: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """Every different item with the owners that have it, as often as they have it, and one row
+    with the owners' keys instead of an item. ``number`` tells lists of one task apart."""
+    order = np.argsort(items, kind="stable")
+    items, owners = items[order], owners[order].astype(np.uint16)
+    at = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]])) if len(items) else np.zeros(0, dtype=np.int64)
+    bounds = np.concatenate([at, [len(items)]]).astype(np.int32) * 2
+    lists = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(owners.tobytes())])
+    lists = pa.concat_arrays([lists, pa.array([keys.astype(np.int64).tobytes()], pa.binary())])
+    items = pa.concat_arrays([pa.array(items[at].astype(np.int64)), pa.nulls(1, pa.int64())])
+    slices = pa.array(np.full(len(items), TaskContext.get().partitionId() << 32 | number))
+    return pa.RecordBatch.from_arrays([slices, items, lists], ["slice", "item", "owners"])
+
+
+def _add_up(rows: pa.Table, *names: str) -> tuple[np.ndarray, ...]:
+    """The owners' keys, their numbers of items, and the sums of the items' columns for each owner."""
+    items, owners = rows.column("item").to_pylist(), rows.column("owners").to_pylist()
+    titles = items.index(None)
+    keys = np.frombuffer(owners.pop(titles), dtype=np.int64)
+    lengths = np.array([len(o) // 2 for o in owners], dtype=np.int64)
+    owners = np.frombuffer(b"".join(owners), dtype=np.uint16)
+    total = lambda name: _per_key(owners, np.repeat(np.delete(_columns(rows, name), titles, axis=0), lengths, axis=0), len(keys))
+    return keys, np.bincount(owners, minlength=len(keys)), *map(total, names)
+
+
+def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes behind their contexts that occur in some tens of thousands of words."""
+    words = itertools.chain.from_iterable(batch.column("word").to_pylist() for batch in batches)
+    for number, some in enumerate(itertools.batched(words, WORDS_LISTED)):
+        hashes, lengths, grams = _spell(some)
+        yield _listed(number, grams, np.repeat(np.arange(len(some)), lengths), hashes)
+
+
+def _score_words(rows: pa.Table) -> pa.Table:
+    keys, _, logs = _add_up(rows, "log")
+    return pa.table({"word": pa.array(keys), **_named("log", logs)})
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,41 +244,27 @@ def _short_levels(grams: DataFrame, reached: DataFrame) -> dict[str, tuple[np.nd
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts, every different word with the texts that it occurs in, and one row with the texts' keys."""
-    part, number = TaskContext.get().partitionId(), 0
+    """The words and the ends that occur in each slice of texts."""
+    number = 0
     for batch in batches:
         keys = batch.column("key").to_numpy()
         for row, data, offsets in text_slices(batch.column("text")):
             starts, ends, first = find_words(data, offsets)
-            hashes = RangeHashes(LOWER[data]).of(starts, ends)
-            text = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(first))
-            order = np.argsort(hashes, kind="stable")
-            hashes, text = hashes[order], text[order].astype(np.uint16)
-            at = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, dtype=np.int64)
-            bounds = np.concatenate([at, [len(hashes)]]).astype(np.int32) * 2
-            texts = np.arange(len(offsets) - 1, dtype=np.uint16).tobytes()
-            lists = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(text.tobytes())])
-            lists = pa.concat_arrays([lists, pa.array([texts, keys[row:row + len(offsets) - 1].tobytes()], pa.binary())])
-            words = pa.array([*hashes[at].view(np.int64).tolist(), _END_HASH, None], pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), part << 32 | number)), words, lists], ["slice", "word", "texts"])
+            texts = np.arange(len(offsets) - 1)
+            hashes = np.concatenate([RangeHashes(LOWER[data]).of(starts, ends).view(np.int64), np.full(len(texts), _END_HASH)])
+            yield _listed(number, hashes, np.concatenate([np.repeat(texts, np.diff(first)), texts]), keys[row:row + len(texts)])
             number += 1
 
 
-def _sum_up(shares: np.ndarray):
+def _score_texts(shares: np.ndarray):
     """Adds up the words' scores for each text of a slice, and averages the trees by their shares."""
-    def sum_up(rows: pa.Table) -> pa.Table:
-        words, texts = rows.column("word").to_pylist(), rows.column("texts").to_pylist()
-        titles = words.index(None)
-        keys = np.frombuffer(texts.pop(titles), dtype=np.int64)
-        lengths = np.array([len(t) // 2 for t in texts])
-        owners = np.frombuffer(b"".join(texts), dtype=np.uint16)
-        total = lambda name: _per_key(owners, np.repeat(np.delete(_columns(rows, name), titles, axis=0), lengths, axis=0), len(keys))
-        logs = total("log") + np.log10(shares)
+    def score(rows: pa.Table) -> pa.Table:
+        keys, tokens, logs, known, base = _add_up(rows, "log", "known", "base")
+        logs = logs + np.log10(shares)
         most = logs.max(axis=1, keepdims=True)
-        score = most[:, 0] + np.log10((10.0 ** (logs - most)).sum(axis=1))
-        return pa.table({"key": pa.array(keys), "n_tokens": pa.array(np.bincount(owners, minlength=len(keys)).astype(np.int64)),
-                         "n_known": pa.array(total("known")[:, 0].astype(np.int64)), "base_score": pa.array(total("base")[:, 0]), "score": pa.array(score)})
-    return sum_up
+        total = most[:, 0] + np.log10((10.0 ** (logs - most)).sum(axis=1))
+        return pa.table({"key": pa.array(keys), "n_tokens": pa.array(tokens.astype(np.int64)), "n_known": pa.array(known[:, 0].astype(np.int64)), "base_score": pa.array(base[:, 0]), "score": pa.array(total)})
+    return score
 
 
 def score_probability(docs: DataFrame) -> DataFrame:
@@ -277,13 +300,14 @@ def score_probability(docs: DataFrame) -> DataFrame:
     else:
         short = _short_levels(grams, dealt.groupBy("part").applyInArrow(_reached, f"key bigint, {fields('log')}"))
         scores = dealt.groupBy("part").applyInArrow(_score_grams(short), f"gram bigint, {fields('log')}")
-    logs = _sums(words.select("word").mapInArrow(_spelled, "word bigint, gram bigint").join(scores, "gram"), "word", "log")
+    spelled = words.select("word").mapInArrow(_list_grams, _LISTED).join(scores.withColumnRenamed("gram", "item"), "item", "left")
+    logs = spelled.groupBy("slice").applyInArrow(_score_words, f"word bigint, {fields('log')}")
     hashes = words.select("word", every.alias("_count")).mapInArrow(_hashed, "word bigint, _count bigint")
     base = F.log10((F.col("_count") + 1) / F.lit(float(tokens + different + 1))).alias("base")
     scored = cut_lineage(logs.join(hashes, "word").select("word", (F.col("_count") > 0).cast("int").alias("known"), base, *[f"log{k}" for k in trees]))
 
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    listed = keyed.select("key", "text").mapInArrow(_list_words, "slice bigint, word bigint, texts binary").join(scored, "word", "left")
+    listed = keyed.select("key", "text").mapInArrow(_list_words, _LISTED).join(scored.withColumnRenamed("word", "item"), "item", "left")
     result = "key bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    summed = listed.groupBy("slice").applyInArrow(_sum_up(shares), result).dropDuplicates(["key"])
+    summed = listed.groupBy("slice").applyInArrow(_score_texts(shares), result).dropDuplicates(["key"])
     return keyed.select("doc_id", "learned", "key").join(summed, "key").select("doc_id", "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
