@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.text_bytes import LOWER, RangeHashes, find_words, text_slices
-from starhouse.runtime import cut_lineage
+from starhouse.llm.text_bytes import LOWER, SLICE_ROWS, RangeHashes, find_words, text_slices
+from starhouse.runtime import new_run_folder
 
 #: Bytes of context. With the byte that follows, they fit into one 64-bit number.
 DEPTH = 6
@@ -35,6 +35,9 @@ TREES = 6
 #: Words whose bytes are looked up together, so that a byte that many share in the same context
 #: is asked for once. Their numbers have 16 bits.
 WORDS_LISTED = 60_000
+#: Words of texts that are listed together.
+TOKENS_LISTED = 2_500_000
+
 _LISTED = "slice bigint, item bigint, owners binary"
 
 #: A text's end. Being white space, it can't be mistaken for a word.
@@ -136,7 +139,7 @@ def _score_grams(short: dict[str, np.ndarray]):
         for name, wanted in (("one", (contexts & 0xFF) << 8 | places), ("none", places)):
             keys, *level = short[name]
             chance = _predict(level, np.searchsorted(keys, wanted), bits, chance)
-        return pa.table({"gram": pa.array(grams), **_named("log", np.log10(chance).reshape(len(grams), 8, -1).sum(axis=1))})
+        return pa.table({"item": pa.array(grams), "packed": _packed(np.log10(chance).reshape(len(grams), 8, -1).sum(axis=1))})
     return score
 
 
@@ -189,15 +192,30 @@ def _listed(number: int, items: np.ndarray, owners: np.ndarray, keys: np.ndarray
     return pa.RecordBatch.from_arrays([slices, items, lists], ["slice", "item", "owners"])
 
 
-def _add_up(rows: pa.Table, *names: str) -> tuple[np.ndarray, ...]:
-    """The owners' keys, their numbers of items, and the sums of the items' columns for each owner."""
-    items, owners = rows.column("item").to_pylist(), rows.column("owners").to_pylist()
-    titles = items.index(None)
+def _packed(logs: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
+    """Each row of scores, after its count if there are counts, as one short binary value."""
+    rows = np.zeros(len(logs), dtype=[("count", "<i8"), ("logs", "<f4", logs.shape[1])] if counts is not None else [("logs", "<f4", logs.shape[1])])
+    rows["logs"] = logs
+    if counts is not None:
+        rows["count"] = counts
+    bounds = np.arange(len(rows) + 1, dtype=np.int32) * rows.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(rows.tobytes())])
+
+
+def _add_up(rows: pa.Table, trees: int, score=None) -> tuple[np.ndarray, ...]:
+    """The owners' keys, their numbers of items, and the sums of the items' scores for each
+    owner. With ``score``, sums of what it makes of the items' counts come first."""
+    packed, owners = rows.column("packed").to_pylist(), rows.column("owners").to_pylist()
+    titles = packed.index(None)
+    packed.pop(titles)
     keys = np.frombuffer(owners.pop(titles), dtype=np.int64)
     lengths = np.array([len(o) // 2 for o in owners], dtype=np.int64)
     owners = np.frombuffer(b"".join(owners), dtype=np.uint16)
-    total = lambda name: _per_key(owners, np.repeat(np.delete(_columns(rows, name), titles, axis=0), lengths, axis=0), len(keys))
-    return keys, np.bincount(owners, minlength=len(keys)), *map(total, names)
+    values = np.frombuffer(b"".join(packed), dtype=[("count", "<i8"), ("logs", "<f4", trees)] if score else [("logs", "<f4", trees)])
+    columns = values["logs"].astype(np.float64).reshape(len(values), trees)
+    if score:
+        columns = np.column_stack([score(values["count"]), columns])
+    return keys, np.bincount(owners, minlength=len(keys)), _per_key(owners, np.repeat(columns, lengths, axis=0), len(keys))
 
 
 def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,15 +226,19 @@ def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _listed(number, grams, np.repeat(np.arange(len(some)), lengths), hashes)
 
 
-def _score_words(rows: pa.Table) -> pa.Table:
-    keys, _, logs = _add_up(rows, "log")
-    return pa.table({"word": pa.array(keys), **_named("log", logs)})
+def _score_words(trees: int):
+    """Adds up the scores of each word's bytes."""
+    def score(rows: pa.Table) -> pa.Table:
+        keys, _, logs = _add_up(rows, trees)
+        return pa.table({"word": pa.array(keys), "logs": _packed(logs)})
+    return score
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words' hashes instead of the words."""
+    """The words' hashes instead of the words, and their counts as binary values."""
     for batch in batches:
-        yield pa.RecordBatch.from_pydict({"word": pa.array(_spell(batch.column("word").to_pylist())[0]), "_count": batch.column("_count")})
+        counts = np.asarray(batch.column("_count"), dtype=np.int64)
+        yield pa.RecordBatch.from_pydict({"word": pa.array(_spell(batch.column("word").to_pylist())[0]), "packed": _packed(np.zeros((len(counts), 0)), counts)})
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,29 +266,43 @@ def _short_levels(grams: DataFrame, reached: DataFrame) -> dict[str, tuple[np.nd
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words and the ends that occur in each slice of texts."""
-    number = 0
+    """The words and the ends that occur in some texts: one list for about ``TOKENS_LISTED`` of them."""
+    number, hashes, owners, keys = 0, [], [], []
     for batch in batches:
-        keys = batch.column("key").to_numpy()
+        key = batch.column("key").to_numpy()
         for row, data, offsets in text_slices(batch.column("text")):
+            count = len(offsets) - 1
+            if hashes and (sum(map(len, hashes)) > TOKENS_LISTED or sum(map(len, keys)) + count > SLICE_ROWS):
+                yield _listed(number, *map(np.concatenate, (hashes, owners, keys)))
+                number, hashes, owners, keys = number + 1, [], [], []
             starts, ends, first = find_words(data, offsets)
-            texts = np.arange(len(offsets) - 1)
-            hashes = np.concatenate([RangeHashes(LOWER[data]).of(starts, ends).view(np.int64), np.full(len(texts), _END_HASH)])
-            yield _listed(number, hashes, np.concatenate([np.repeat(texts, np.diff(first)), texts]), keys[row:row + len(texts)])
-            number += 1
+            texts = np.arange(count) + sum(map(len, keys))
+            hashes.append(np.concatenate([RangeHashes(LOWER[data]).of(starts, ends).view(np.int64), np.full(count, _END_HASH)]))
+            owners.append(np.concatenate([np.repeat(texts, np.diff(first)), texts]).astype(np.uint16))
+            keys.append(key[row:row + count])
+    if hashes:
+        yield _listed(number, *map(np.concatenate, (hashes, owners, keys)))
 
 
-def _score_texts(shares: np.ndarray):
+def _score_texts(shares: np.ndarray, tokens: int, different: int):
     """Adds up the words' scores for each text of a slice, and averages the trees by their shares."""
     def score(rows: pa.Table) -> pa.Table:
-        keys, tokens, logs, known, base = _add_up(rows, "log", "known", "base")
-        logs = logs + np.log10(shares)
+        word = lambda counts: np.column_stack([counts > 0, np.log10((counts + 1) / (tokens + different + 1))])
+        keys, number, sums = _add_up(rows, len(shares), word)
+        logs = sums[:, 2:] + np.log10(shares)
         most = logs.max(axis=1, keepdims=True)
         total = most[:, 0] + np.log10((10.0 ** (logs - most)).sum(axis=1))
-        return pa.table({"key": pa.array(keys), "n_tokens": pa.array(tokens.astype(np.int64)), "n_known": pa.array(known[:, 0].astype(np.int64)), "base_score": pa.array(base[:, 0]), "score": pa.array(total)})
+        return pa.table({"key": pa.array(keys), "n_tokens": pa.array(number.astype(np.int64)), "n_known": pa.array(sums[:, 0].astype(np.int64)), "base_score": pa.array(sums[:, 1]), "score": pa.array(total)})
     return score
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as written to the shared run folder, which takes less room than a checkpoint."""
+    path = new_run_folder(rows.sparkSession, "context-tree")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def score_probability(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of the texts of ``docs`` (``doc_id``, ``text``, ``learned``, ``kind``), learned from those with ``learned``.
 
@@ -279,35 +315,31 @@ def score_probability(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce("learned", F.lit(False)).alias("learned"), "kind")
     parts = 4 * docs.sparkSession.sparkContext.defaultParallelism
-    kinds = docs.where("learned").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(TREES - 1).collect()
-    trees = range(len(kinds) + 1)
-    number = F.lit(len(kinds))
-    for k, kind in enumerate(kinds):
+    kinds = docs.where("learned").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(TREES + 1).collect()
+    trees = range(max(1, min(len(kinds), TREES)))
+    number = F.lit(len(trees) - 1)
+    for k, kind in enumerate(kinds[:len(trees) - 1]):
         number = F.when(F.col("kind").eqNullSafe(kind["kind"]), k).otherwise(number)
     counted = docs.select("text", F.when(F.col("learned"), number).otherwise(-1).alias("kind")).mapInArrow(_count_words, "word binary, kind int, count bigint")
     by_tree = [F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(f"count{k}") for k in trees]
-    words = cut_lineage(counted.groupBy("word").agg(*by_tree))
+    words = _stored(counted.groupBy("word").agg(*by_tree))
     every = sum((F.col(f"count{k}") for k in trees), F.lit(0))
     tokens, different = words.agg(F.coalesce(F.sum(every), F.lit(0)), F.count(F.when(every > 0, 1))).first()
     ends = words.where(F.col("word") == F.lit(bytearray(END))).drop("word").first() or [0] * len(trees)
     shares = (np.array(ends, dtype=np.float64) + 0.5) / (sum(ends) + 0.5 * len(trees))
 
     fields = lambda name: ", ".join(f"{name}{k} double" for k in trees)
-    grams = cut_lineage(_sums(words.mapInArrow(_count_grams, f"gram bigint, {fields('count')}"), "gram", "count"))
+    grams = _stored(_sums(words.mapInArrow(_count_grams, f"gram bigint, {fields('count')}"), "gram", "count"))
     dealt = grams.withColumn("part", F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(parts)))
-    if grams.isEmpty():
-        scores = grams.select("gram", *[F.lit(0.0).alias(f"log{k}") for k in trees])
-    else:
-        short = _short_levels(grams, dealt.groupBy("part").applyInArrow(_reached, f"key bigint, {fields('log')}"))
-        scores = dealt.groupBy("part").applyInArrow(_score_grams(short), f"gram bigint, {fields('log')}")
-    spelled = words.select("word").mapInArrow(_list_grams, _LISTED).join(scores.withColumnRenamed("gram", "item"), "item", "left")
-    logs = spelled.groupBy("slice").applyInArrow(_score_words, f"word bigint, {fields('log')}")
-    hashes = words.select("word", every.alias("_count")).mapInArrow(_hashed, "word bigint, _count bigint")
-    base = F.log10((F.col("_count") + 1) / F.lit(float(tokens + different + 1))).alias("base")
-    scored = cut_lineage(logs.join(hashes, "word").select("word", (F.col("_count") > 0).cast("int").alias("known"), base, *[f"log{k}" for k in trees]))
+    short = {} if grams.isEmpty() else _short_levels(grams, dealt.groupBy("part").applyInArrow(_reached, f"key bigint, {fields('log')}"))
+    scores = dealt.groupBy("part").applyInArrow(_score_grams(short), "item bigint, packed binary")
+    spelled = words.select("word").mapInArrow(_list_grams, _LISTED).join(scores, "item", "left").select("slice", "owners", "packed")
+    logs = spelled.groupBy("slice").applyInArrow(_score_words(len(trees)), "word bigint, logs binary")
+    counts = words.select("word", every.alias("_count")).mapInArrow(_hashed, "word bigint, packed binary")
+    scored = logs.join(counts, "word").select(F.col("word").alias("item"), F.concat("packed", "logs").alias("packed"))
 
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    listed = keyed.select("key", "text").mapInArrow(_list_words, _LISTED).join(scored.withColumnRenamed("word", "item"), "item", "left")
+    listed = keyed.select("key", "text").mapInArrow(_list_words, _LISTED).join(scored, "item", "left").select("slice", "owners", "packed")
     result = "key bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    summed = listed.groupBy("slice").applyInArrow(_score_texts(shares), result).dropDuplicates(["key"])
+    summed = listed.groupBy("slice").applyInArrow(_score_texts(shares, tokens, different), result).dropDuplicates(["key"])
     return keyed.select("doc_id", "learned", "key").join(summed, "key").select("doc_id", "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
