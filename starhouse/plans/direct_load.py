@@ -96,6 +96,9 @@ def direct_star(t: dict[str, DataFrame], existing: dict[str, DataFrame | None] |
     if old_fact is None:
         fact = assign_surrogate_keys(rows, ["rental_id"], "rental_key").select(*FACT_COLUMNS)
     else:
+        # A rental whose latest version names no known copy or customer leaves the fact.
+        lost = rentals.select("rental_id").join(rows.select("rental_id"), "rental_id", "left_anti")
+        old_fact = old_fact.join(lost, "rental_id", "left_anti")
         fact = scd1_upsert(old_fact.select(*FACT_COLUMNS), rows, "rental_id", "rental_key").select(*FACT_COLUMNS)
     fact = keep("fact_rentals", fact)
     return {"dim_customer": dim_customer, "dim_film": dim_film, "dim_date": dim_date, "fact_rentals": fact}

@@ -151,7 +151,6 @@ def has_partitions(spark: SparkSession, path: str) -> bool:
 
 #: Aim for range partitions of about this many bytes (as Catalyst estimates them).
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 100_000
 
 
 _UNKNOWN_SIZE = 1 << 60
@@ -179,11 +178,6 @@ def input_bytes(df: DataFrame) -> int:
 
 def target_partitions(df: DataFrame, bytes_per_partition: int = TARGET_PARTITION_BYTES) -> int:
     """A partition count for a range repartition of ``df``: the size of its inputs divided
-    by ``bytes_per_partition``, at least ``spark.sql.shuffle.partitions`` and at most
-    ``MAX_RANGE_PARTITIONS``."""
+    by ``bytes_per_partition``, at least ``spark.sql.shuffle.partitions``."""
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = input_bytes(df)
-    except Exception:  # statistics are an optimization hint only; fall back to the floor
-        return floor
-    return max(floor, min(MAX_RANGE_PARTITIONS, -(-size // bytes_per_partition)))
+    return max(floor, -(-input_bytes(df) // bytes_per_partition))

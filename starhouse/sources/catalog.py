@@ -186,7 +186,9 @@ def sync_catalog(spark: SparkSession, root: str, database: str, skip: list[str]
             add_columns(spark, database, table, [c for c in columns if c[0] != PARTITION_COLUMN])
         else:
             declare_partitioned_table(spark, database, table, columns, f"{root.rstrip('/')}/{table}")
-        register_partitions(spark, database, table)
+    # Days are added without a change of columns as well.
+    for row in report.where("is_partition AND change != 'vanished'").select("table_name").distinct().collect():
+        register_partitions(spark, database, row["table_name"])
     out = report.select("table_name", "column_name", "data_type", "is_partition", "change")
     return spark.createDataFrame(out.collect(), out.schema)
 

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from starhouse.jobs.publishing import append_rentals
+from starhouse.jobs.sampling import augment_rentals
 from starhouse.plans.augment import augment
 from starhouse.plans.rental_model import current_rentals
 from starhouse.sources.jdbc import jdbc_query_scan, jdbc_table_scan
@@ -40,3 +41,14 @@ def test_jdbc_append_and_scans_round_trip(spark, data_dir):
     assert whole.select(rentals.columns).exceptAll(rentals).count() == 0
     per_staff = jdbc_query_scan(spark, url, 'SELECT "staff_id", COUNT(*) AS N FROM rental GROUP BY "staff_id"')
     assert sum(r["N"] for r in per_staff.collect()) == rentals.count()
+
+
+def test_second_appends_keep_the_first_rows(spark, data_dir, scratch):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    root = os.path.join(data_dir, "sf0.001")
+    rentals = spark.read.parquet(f"{root}/rentals.parquet").dropDuplicates(["rental_id"])
+    append_rentals(rentals.where("rental_id % 2 = 0"), url)
+    append_rentals(rentals.where("rental_id % 2 = 1"), url)
+    assert jdbc_table_scan(spark, url, "rental").count() == rentals.count()
+    runs = [{r["rental_id"] for r in augment_rentals(spark, root, 100, rentals_path=f"{scratch}/rentals").collect()} for _ in range(2)]
+    assert [len(ids) for ids in runs] == [100, 100] and not runs[0] & runs[1]
