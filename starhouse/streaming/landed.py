@@ -8,14 +8,13 @@ repeats rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starhouse.functions.cleansing import digits_to_long, parse_time_text
 from starhouse.runtime import has_partitions
+from starhouse.streaming.rentals import stream_source_path
 
 LANDED_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
 LANDED_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LANDED_COLUMNS])
@@ -23,9 +22,12 @@ TYPED_COLUMNS = ["rental_id", "inventory_id", "customer_id", "staff_id", "rental
                  "last_update", "reject_reason"]
 
 
-def read_landed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    source = path[:-1] + "[" + path[-1] + "]" if os.path.isfile(path) else path
-    return spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+def read_landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The landed files at ``path`` as a stream; all new files make one batch unless limited."""
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_source_path(path))
 
 
 def typed_with_reason(landed: DataFrame) -> DataFrame:

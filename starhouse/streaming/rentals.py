@@ -1,16 +1,14 @@
 """Incremental rental jobs on Structured Streaming.
 
-Each micro-batch is applied with ``foreachBatch`` so that a replayed batch (after a crash
-between the write and the commit of the streaming checkpoint) gives the same tables:
-
-* the current-rentals table is an upsert keyed by rental_id: the rows of the touched id
-  ranges are merged with the batch (latest last_update wins, however late it arrives),
-  cut from their lineage in the checkpoint folder and written back with dynamic
-  partition overwrite, so only the touched ranges are rewritten;
-* each changed row remembers the batch that changed it and its state before, so the
-  per-day counts can be corrected by exact deltas even when a batch runs twice;
-* the per-day counts are written as one small table per batch (days x 3 columns), each
-  derived from the previous batch's table, and readers take the newest complete one.
+The current-rentals table is a log of micro-batches. Each batch writes the latest versions it
+brought to a folder of its own, ``batch=<n>``, and touches nothing that an earlier batch wrote;
+readers take the latest version per rental over all folders. A folder counts once its write is
+complete, so a batch that broke off is invisible until the stream repeats it, and no rental of an
+earlier batch can be lost. From time to time a batch also writes ``base=<n>``, the table as it is
+after that batch. Readers start at the newest base; folders before it may be removed.
+
+Per-day counts are one small table per batch: those after the batch before, corrected by what
+the batch changed. A repeated batch starts from the same earlier folders and gets the same counts.
 """
 
 from __future__ import annotations
@@ -21,16 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starhouse.runtime import cut_lineage, has_partitions, list_subfolders, path_exists
+from starhouse.operators.versions import latest_by_key
+from starhouse.runtime import list_subfolders, path_exists
 
-RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
 RENTAL_SCHEMA = T.StructType([
     T.StructField("rental_id", T.LongType()), T.StructField("rental_date", T.TimestampNTZType()),
     T.StructField("inventory_id", T.LongType()), T.StructField("customer_id", T.LongType()),
     T.StructField("return_date", T.TimestampNTZType()), T.StructField("staff_id", T.LongType()),
     T.StructField("last_update", T.TimestampNTZType()),
 ])
-META = ["_batch", "_prev_present", "_prev_day", "_prev_open"]
+CURRENT_SCHEMA = T.StructType([*RENTAL_SCHEMA.fields, T.StructField("film_id", T.LongType())])
+COUNTS_SCHEMA = "rental_day date, rentals long, open_rentals long"
+
+#: A new base is written after this many batches.
+BATCHES_PER_BASE = 50
 
 
 def stream_source_path(path: str) -> str:
@@ -41,116 +43,90 @@ def stream_source_path(path: str) -> str:
     return path
 
 
-def read_rentals_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(RENTAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_source_path(path)))
+def read_rentals_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The rental files at ``path`` as a stream; all new files make one batch unless limited."""
+    reader = spark.readStream.schema(RENTAL_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_source_path(path))
+
+
+def _numbers(spark: SparkSession, path: str, kind: str, before: int | None) -> list[int]:
+    """Numbers of the folders ``<kind>=<n>``, the highest first, if given only those below ``before``."""
+    found = [int(name.split("=", 1)[1]) for name in list_subfolders(spark, path) if name.startswith(f"{kind}=")]
+    return sorted((n for n in found if before is None or n < before), reverse=True)
+
+
+def _newest(spark: SparkSession, path: str, kind: str, before: int | None = None) -> int | None:
+    """The highest number of a complete folder."""
+    return next((n for n in _numbers(spark, path, kind, before) if path_exists(spark, f"{path}/{kind}={n}/_SUCCESS")), None)
+
+
+def _versions(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
+    """The newest base and the batches after it, if given only those below ``before``. A rental may
+    have a row in each."""
+    base = _newest(spark, table_path, "base", before)
+    later = [n for n in _numbers(spark, table_path, "batch", before) if base is None or n > base]
+    paths = [f"{table_path}/batch={n}" for n in later if path_exists(spark, f"{table_path}/batch={n}/_SUCCESS")]
+    if base is not None:
+        paths.append(f"{table_path}/base={base}")
+    return spark.read.schema(CURRENT_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CURRENT_SCHEMA)
+
+
+def _day_changes(rentals: DataFrame, sign: int) -> DataFrame:
+    """What current rentals add to the counts of their days (``sign`` 1), or take from them (-1)."""
+    return rentals.where("rental_date IS NOT NULL").select(
+        F.to_date("rental_date").alias("rental_day"), F.lit(sign).cast("long").alias("rentals"),
+        (sign * F.col("return_date").isNull().cast("long")).alias("open_rentals"))
 
 
 class CurrentRentalsSink:
     """``foreachBatch`` writer of the current-rentals table (and optionally day counts)."""
 
     def __init__(self, table_path: str, inventory: DataFrame | None = None, counts_path: str | None = None,
-                 id_range: int = 1_000_000):
+                 batches_per_base: int = BATCHES_PER_BASE):
         self.table_path = table_path
         self.inventory = inventory
         self.counts_path = counts_path
-        self.id_range = id_range
-
-    def _range(self):
-        return F.floor(F.col("rental_id") / F.lit(self.id_range)).cast("long")
-
-    def _existing(self, spark: SparkSession, ranges: list[int]) -> DataFrame | None:
-        if not has_partitions(spark, self.table_path):
-            return None
-        return spark.read.parquet(self.table_path).where(F.col("id_range").isin(ranges))
+        self.batches_per_base = batches_per_base
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = batch.select(*RENTAL_COLUMNS).withColumn("id_range", self._range())
-        ranges = [r[0] for r in incoming.select("id_range").distinct().collect()]
-        if ranges:
-            merged = self._merge(spark, incoming, batch_id, ranges)
-            (merged.drop("film_id") if self.inventory is None else merged).write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(self.table_path)
+        rows = latest_by_key(batch.select(*RENTAL_SCHEMA.names), "rental_id")
+        if self.inventory is None:
+            rows = rows.withColumn("film_id", F.lit(None).cast("long"))
         else:
-            merged = None
+            rows = rows.join(self.inventory.select("inventory_id", "film_id"), "inventory_id", "left")
+        path = f"{self.table_path}/batch={batch_id}"
+        rows.select(*CURRENT_SCHEMA.names).write.mode("overwrite").parquet(path)
+        new, earlier = spark.read.schema(CURRENT_SCHEMA).parquet(path), _versions(spark, self.table_path, batch_id)
         if self.counts_path is not None:
-            self._write_counts(spark, merged, batch_id)
-
-    def _merge(self, spark: SparkSession, incoming: DataFrame, batch_id: int, ranges: list[int]) -> DataFrame:
-        meta_null = [F.lit(None).cast("long").alias("_batch"), F.lit(None).cast("boolean").alias("_prev_present"),
-                     F.lit(None).cast("date").alias("_prev_day"), F.lit(None).cast("boolean").alias("_prev_open")]
-        new = incoming.select(*RENTAL_COLUMNS, "id_range", F.lit(0).alias("_is_old"), *meta_null)
-        old = self._existing(spark, ranges)
-        rows = new if old is None else new.unionByName(
-            old.select(*RENTAL_COLUMNS, "id_range", F.lit(1).alias("_is_old"), *META))
-        versions = [c for c in RENTAL_COLUMNS if c not in ("rental_id", "last_update")]
-        grouped = rows.groupBy("rental_id", "id_range").agg(
-            F.max(F.struct("last_update", "_is_old", *versions)).alias("_win"),
-            F.max(F.when(F.col("_is_old") == 1, F.struct("rental_date", "return_date", *META))).alias("_old"))
-        has_old = F.col("_old").isNotNull()
-        replayed = has_old & (F.col("_old._batch") == F.lit(batch_id))
-        changed = ~has_old | (F.col("_win._is_old") == 0)
-        before_present = F.when(replayed, F.col("_old._prev_present")).otherwise(has_old)
-        before_day = F.when(replayed, F.col("_old._prev_day")).otherwise(F.to_date(F.col("_old.rental_date")))
-        before_open = F.when(replayed, F.col("_old._prev_open")).otherwise(F.col("_old.return_date").isNull())
-        marked = changed | replayed
-        out = grouped.select(
-            "rental_id", *[F.col(f"_win.{c}").alias(c) for c in RENTAL_COLUMNS if c != "rental_id"], "id_range",
-            F.when(marked, F.lit(batch_id).cast("long")).otherwise(F.col("_old._batch")).alias("_batch"),
-            F.when(marked, before_present).otherwise(F.col("_old._prev_present")).alias("_prev_present"),
-            F.when(marked, before_day).otherwise(F.col("_old._prev_day")).alias("_prev_day"),
-            F.when(marked, before_open).otherwise(F.col("_old._prev_open")).alias("_prev_open"))
-        if self.inventory is not None:
-            out = out.join(self.inventory.select("inventory_id", "film_id"), "inventory_id", "left")
-        else:
-            out = out.withColumn("film_id", F.lit(None).cast("long"))
-        return cut_lineage(out)
-
-    def _counts_versions(self, spark: SparkSession) -> list[int]:
-        done = []
-        for name in list_subfolders(spark, self.counts_path):
-            if name.startswith("batch=") and path_exists(spark, f"{self.counts_path}/{name}/_SUCCESS"):
-                done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
-
-    def _write_counts(self, spark: SparkSession, merged: DataFrame | None, batch_id: int) -> None:
-        earlier = [v for v in self._counts_versions(spark) if v < batch_id]
-        schema = "rental_day date, rentals long, open_rentals long"
-        previous = (spark.read.parquet(f"{self.counts_path}/batch={earlier[-1]}") if earlier
-                    else spark.createDataFrame([], schema))
-        parts = [previous]
-        if merged is not None:
-            mine = merged.where(F.col("_batch") == F.lit(batch_id))
-            plus = mine.where(F.col("rental_date").isNotNull()).select(
-                F.to_date("rental_date").alias("rental_day"), F.lit(1).cast("long").alias("rentals"),
-                F.col("return_date").isNull().cast("long").alias("open_rentals"))
-            minus = mine.where(F.col("_prev_present") & F.col("_prev_day").isNotNull()).select(
-                F.col("_prev_day").alias("rental_day"), F.lit(-1).cast("long").alias("rentals"),
-                (-F.col("_prev_open").cast("long")).alias("open_rentals"))
-            parts += [plus, minus]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        counts = (union.groupBy("rental_day")
-                  .agg(F.sum("rentals").cast("long").alias("rentals"),
-                       F.sum("open_rentals").cast("long").alias("open_rentals"))
-                  .where(F.col("rentals") != 0))
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{self.counts_path}/batch={batch_id}")
+            self._write_counts(new, earlier, batch_id)
+        if (batch_id + 1) % self.batches_per_base == 0:
+            current = latest_by_key(earlier.unionByName(new), "rental_id")
+            current.write.mode("overwrite").parquet(f"{self.table_path}/base={batch_id}")
+
+    def _write_counts(self, new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        spark, columns = new.sparkSession, ["rental_id", "rental_date", "return_date", "last_update"]
+        new, earlier = new.select(*columns), earlier.select(*columns)
+        old = latest_by_key(earlier.join(new.select("rental_id"), "rental_id", "left_semi"), "rental_id")
+        after = latest_by_key(old.unionByName(new), "rental_id")
+        changed = read_latest_counts(spark, self.counts_path, batch_id).unionByName(_day_changes(old, -1)).unionByName(_day_changes(after, 1))
+        counts = changed.groupBy("rental_day").agg(F.sum("rentals").alias("rentals"), F.sum("open_rentals").alias("open_rentals"))
+        counts.where("rentals != 0").coalesce(1).write.mode("overwrite").parquet(f"{self.counts_path}/batch={batch_id}")
 
 
 def read_current_rentals(spark: SparkSession, table_path: str) -> DataFrame:
-    """The upserted table without its bookkeeping columns."""
-    return spark.read.parquet(table_path).drop("id_range", *META)
+    """The latest version of each rental seen by the stream, with the film of its copy."""
+    return latest_by_key(_versions(spark, table_path), "rental_id")
 
 
-def read_latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The per-day counts of the newest completed batch."""
-    done = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, counts_path)
-            if n.startswith("batch=") and path_exists(spark, f"{counts_path}/{n}/_SUCCESS")]
-    if not done:
-        return spark.createDataFrame([], "rental_day date, rentals long, open_rentals long")
-    return spark.read.parquet(f"{counts_path}/batch={max(done)}")
+def read_latest_counts(spark: SparkSession, counts_path: str, before: int | None = None) -> DataFrame:
+    """The per-day counts of the newest complete batch, if given of those below ``before``."""
+    newest = _newest(spark, counts_path, "batch", before)
+    if newest is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.parquet(f"{counts_path}/batch={newest}")
 
 
 def run_until_caught_up(stream: DataFrame, writer, checkpoint: str) -> None:

@@ -3,6 +3,8 @@
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ from starhouse.streaming.rentals import (
 )
 
 
+def _arrive(file, folder, number):
+    """Copy a file into the stream's folder as the ``number``-th: streams read files by their time."""
+    shutil.copy(file, f"{folder}/p{number}.parquet")
+    os.utime(f"{folder}/p{number}.parquet", (1_700_000_000 + number,) * 2)
+
+
 def _split(spark, df, order, parts, folder):
     ranked = df.withColumn("_f", F.ntile(parts).over(Window.orderBy(*order)))
     files = []
@@ -28,13 +36,27 @@ def test_upsert_and_counts_after_restart_and_replay(spark, data_dir, scratch):
     files = _split(spark, rentals, ["last_update", "rental_id"], 6, f"{scratch}/parts")
     os.makedirs(f"{scratch}/src")
     for i, f in enumerate(files[:3]):
-        shutil.copy(f, f"{scratch}/src/p{i}.parquet")
+        _arrive(f, f"{scratch}/src", i)
     inventory = spark.read.parquet(f"{data_dir}/odd/inventory.parquet")
-    sink = CurrentRentalsSink(f"{scratch}/cur", inventory=inventory, counts_path=f"{scratch}/counts", id_range=5000)
-    run_until_caught_up(read_rentals_stream(spark, f"{scratch}/src"), sink, f"{scratch}/progress")
+    sink = CurrentRentalsSink(f"{scratch}/cur", inventory=inventory, counts_path=f"{scratch}/counts", batches_per_base=3)
+    run_until_caught_up(read_rentals_stream(spark, f"{scratch}/src", 1), sink, f"{scratch}/progress")
     for i, f in enumerate(files[3:], start=3):
-        shutil.copy(f, f"{scratch}/src/p{i}.parquet")
-    run_until_caught_up(read_rentals_stream(spark, f"{scratch}/src"), sink, f"{scratch}/progress")
+        _arrive(f, f"{scratch}/src", i)
+
+    def stopped(batch, batch_id):
+        """Breaks off while batch 4 is being written: its folder is there, but not complete."""
+        sink(batch, batch_id)
+        if batch_id == 4:
+            os.remove(f"{scratch}/cur/batch=4/_SUCCESS")
+            os.remove(next(f"{scratch}/cur/batch=4/{n}" for n in os.listdir(f"{scratch}/cur/batch=4") if n.endswith(".parquet")))
+            raise RuntimeError("stopped")
+
+    with pytest.raises(StreamingQueryException):
+        run_until_caught_up(read_rentals_stream(spark, f"{scratch}/src", 1), stopped, f"{scratch}/progress")
+    before = current_rentals(spark.read.parquet(*[f"{scratch}/src/p{i}.parquet" for i in range(4)]))
+    assert read_current_rentals(spark, f"{scratch}/cur").select(*before.columns).exceptAll(before).count() == 0
+    assert read_current_rentals(spark, f"{scratch}/cur").count() == before.count()
+    run_until_caught_up(read_rentals_stream(spark, f"{scratch}/src", 1), sink, f"{scratch}/progress")
     last_batch = max(int(n.split("=")[1]) for n in os.listdir(f"{scratch}/counts") if n.startswith("batch="))
     sink(spark.read.parquet(f"{scratch}/src/p5.parquet"), last_batch)  # a batch applied a second time
 
@@ -56,10 +78,9 @@ def test_landed_validation_keeps_every_row_once_after_replay(spark, data_dir, sc
     os.makedirs(f"{scratch}/src")
     for i, f in enumerate(files):
         spark.read.parquet(f).drop("_n").coalesce(1).write.parquet(f"{scratch}/one{i}")
-        shutil.copy(next(f"{scratch}/one{i}/{x}" for x in os.listdir(f"{scratch}/one{i}") if x.endswith(".parquet")),
-                    f"{scratch}/src/p{i}.parquet")
+        _arrive(next(f"{scratch}/one{i}/{x}" for x in os.listdir(f"{scratch}/one{i}") if x.endswith(".parquet")), f"{scratch}/src", i)
     sink = ValidationSink(f"{scratch}/clean", f"{scratch}/quarantine")
-    run_until_caught_up(read_landed_stream(spark, f"{scratch}/src"), sink, f"{scratch}/progress")
+    run_until_caught_up(read_landed_stream(spark, f"{scratch}/src", 1), sink, f"{scratch}/progress")
     sink(spark.read.parquet(f"{scratch}/src/p2.parquet"), 2)  # a batch applied a second time
     out = read_validated(spark, f"{scratch}/clean", f"{scratch}/quarantine")
     assert out.count() == landed.count()
