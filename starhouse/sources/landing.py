@@ -1,9 +1,10 @@
 """CSV landing copies of source tables.
 
 The dialect quotes every field, escapes quotes by doubling them, keeps leading and trailing
-spaces, and writes NULL as the marker ``\\N`` and the empty string as ``""``, so a copy read
-back as text gives every value unchanged (NULL stays apart from ``''``; quotes,
-backslashes, newlines and Unicode survive). Each table is its own dataset of many part
+spaces, and writes NULL as the marker ``\\N`` and the empty string as ``""``. Text that begins
+with a backslash gets another one, which ``read_csv_text`` takes away, so a copy read
+back as text gives every value unchanged (NULL stays apart from ``''`` and from the text
+``\\N``; quotes, backslashes, newlines and Unicode survive). Each table is its own dataset of many part
 files, so a large table is written and read in parallel.
 """
 
@@ -26,11 +27,15 @@ READ_OPTIONS = {
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
-    """Lists, maps and structs as JSON text; CSV holds only flat values."""
+    """Lists, maps and structs as JSON text, since CSV holds only flat values, and text that begins
+    with a backslash with one more, so that none looks like the NULL marker."""
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             cols.append(F.to_json(F.col(field.name)).alias(field.name))
+        elif isinstance(field.dataType, T.StringType):
+            text = F.col(field.name)
+            cols.append(F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)
@@ -46,7 +51,9 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
     reader = spark.read.options(**READ_OPTIONS)
     if columns:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    return reader.csv(path)
+    landed = reader.csv(path)
+    return landed.select(*[F.when(landed[c].startswith("\\"), F.substring(landed[c], 2, 2**31 - 1)).otherwise(landed[c]).alias(c)
+                           for c in landed.columns])
 
 
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame | None], landing_root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from starhouse.sources.landing import read_csv_text, snapshot_tables, write_csv
 def test_csv_round_trip_is_lossless(spark, scratch):
     # made-up text values for the round trip
     rows = [(1, None), (2, ""), (3, "NA"), (4, "  padded  "), (5, 'a "quote", a \\ backslash\nand a newline'),
-            (6, "Zoë Ødegård Nguyễn")]
+            (6, "Zoë Ødegård Nguyễn"), (7, "\\N"), (8, "\\\\N"), (9, "\\")]
     df = spark.createDataFrame(rows, "id long, t string")
     write_csv(df, f"{scratch}/t")
     back = read_csv_text(spark, f"{scratch}/t", ["id", "t"])
