@@ -54,11 +54,11 @@ _TIME_OK = ("(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2
             "AND CAST(substr({c}, 15, 2) AS INTEGER) < 60 AND CAST(substr({c}, 18, 2) AS INTEGER) < 60)))")
 
 
-def _date_sql(c: str) -> str:
+def date_sql(c: str) -> str:
     return f"CASE WHEN {_TIME_OK.format(c=c)} THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END"
 
 
-def _id_sql(c: str) -> str:
+def id_sql(c: str) -> str:
     return f"coalesce(CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END, 0)"
 
 
@@ -78,8 +78,8 @@ staged_dim_customer AS (
 LOAD_WAREHOUSE_STAGED_SQL = f"""WITH {STAGED_DIM_CUSTOMER_CTE},
 staged_dim_film AS (SELECT row_number() OVER (ORDER BY film_id) AS film_key, film_id, coalesce(title, '') AS title
                     FROM films),
-l AS (SELECT {_id_sql('rental_id')} AS rid, {_id_sql('customer_id')} AS cid, {_id_sql('inventory_id')} AS iid,
-             {_date_sql('rental_date')} AS rd, {_date_sql('return_date')} AS ret FROM landed_rentals),
+l AS (SELECT {id_sql('rental_id')} AS rid, {id_sql('customer_id')} AS cid, {id_sql('inventory_id')} AS iid,
+             {date_sql('rental_date')} AS rd, {date_sql('return_date')} AS ret FROM landed_rentals),
 f AS (SELECT l.rid, l.rd, l.ret, dc.customer_key, df.film_key,
              dc.first_name || ' ' || dc.last_name AS customer_name, df.title AS film_title
       FROM l JOIN staged_dim_customer dc ON l.cid = dc.customer_id

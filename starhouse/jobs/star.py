@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starhouse.functions.holidays import holidays_between_years_of
-from starhouse.jobs.sql_common import DIRECT_STAR_CTES, us_holidays_cte
+from starhouse.jobs.sql_common import CURRENT_ROWS_CTES, DIRECT_STAR_CTES, us_holidays_cte
 from starhouse.operators.calendar_ops import activity_dates, date_dimension
 from starhouse.operators.keys import assign_surrogate_keys
 from starhouse.plans import reports
 from starhouse.plans.direct_load import (
-    DIM_CUSTOMER_COLUMNS, DIM_FILM_COLUMNS, customer_rows, direct_star, film_rows, load_direct,
+    DIM_CUSTOMER_COLUMNS, DIM_FILM_COLUMNS, customer_rows, date_rows, fact_rows, film_rows, load_direct,
 )
+from starhouse.plans.rental_model import current_rentals
 from starhouse.runtime import new_run_folder
 from starhouse.sources.tables import read_tables
 from starhouse.sources.versioned import write_new_version
@@ -20,10 +22,15 @@ STAR_SOURCES = ("customers", "addresses", "cities", "countries", "films", "langu
                 "film_categories", "categories", "inventory", "rentals")
 
 
-def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The star of a first direct load, for reports: dimensions keyed, fact rows counted
-    but not numbered (its key is a non-NULL primary key, so counting it counts rows)."""
-    return direct_star(read_tables(spark, root, STAR_SOURCES), key_fact=False)
+def _reported(spark: SparkSession, root: str, number_customers: bool = False) -> dict[str, DataFrame]:
+    """The star's tables as the reports count them. Natural ids stand in for surrogate keys, which
+    only a report that returns them needs; so nothing is numbered or written first."""
+    t = read_tables(spark, root, STAR_SOURCES)
+    customers, films = customer_rows(t), film_rows(t).withColumn("film_key", F.col("film_id"))
+    customers = assign_surrogate_keys(customers, ["customer_id"], "customer_key") if number_customers else customers.withColumn("customer_key", F.col("customer_id"))
+    rentals = current_rentals(t["rentals"], ["rental_date", "return_date", "inventory_id", "customer_id"])
+    return {"dim_customer": customers, "dim_film": films, "dim_date": date_rows(t["rentals"], None, None),
+            "fact_rentals": fact_rows(rentals, t["inventory"], customers, films)}
 
 
 def load_warehouse_direct(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
@@ -37,60 +44,75 @@ def load_warehouse_direct(spark: SparkSession, root: str, warehouse_root: str |
 LOAD_WAREHOUSE_DIRECT_SQL = f"WITH {DIRECT_STAR_CTES} SELECT * FROM fact_rentals"
 
 
+#: Customers with a known country, and the day, customer and film of each current rental that the
+#: star counts, straight from the source tables.
+REPORTED_RENTALS_CTES = CURRENT_ROWS_CTES + """,
+located AS (
+  SELECT customer_id, first_name, last_name FROM cur_customers WHERE address_id IN (
+    SELECT address_id FROM addresses WHERE city_id IN (
+      SELECT city_id FROM cities WHERE country_id IN (SELECT country_id FROM countries)))),
+reported AS (
+  SELECT CAST(rental_date AS DATE) AS day, customer_id, film_id
+  FROM cur_rentals JOIN (SELECT inventory_id, film_id FROM inventory) USING (inventory_id)
+  WHERE customer_id IN (SELECT customer_id FROM located)
+    AND film_id IN (SELECT film_id FROM films WHERE language_id IN (SELECT language_id FROM languages))
+    AND film_id IN (SELECT film_id FROM film_categories WHERE category_id IN (SELECT category_id FROM categories)))
+"""
+
+
 def rentals_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Report 1 on a first direct load: rentals per customer surrogate key."""
-    return reports.rentals_per_customer(_star(spark, root)["fact_rentals"])
+    return reports.rentals_per_customer(_reported(spark, root, number_customers=True)["fact_rentals"])
 
 
-RENTALS_PER_CUSTOMER_SQL = f"""WITH {DIRECT_STAR_CTES}
-SELECT customer_key, COUNT(*) AS RentalCount FROM fact_rentals GROUP BY customer_key"""
+RENTALS_PER_CUSTOMER_SQL = f"""WITH {REPORTED_RENTALS_CTES}
+SELECT numbered.position AS customer_key, count(*) AS RentalCount
+FROM reported JOIN (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS position FROM located) numbered USING (customer_id)
+GROUP BY numbered.position"""
 
 
 def rentals_per_date(spark: SparkSession, root: str) -> DataFrame:
     """Report 2: rentals per rental date."""
-    return reports.rentals_per_date(_star(spark, root)["fact_rentals"])
+    return reports.rentals_per_date(_reported(spark, root)["fact_rentals"])
 
 
-RENTALS_PER_DATE_SQL = f"""WITH {DIRECT_STAR_CTES}
-SELECT rental_date, COUNT(*) AS RentalsCount FROM fact_rentals GROUP BY rental_date"""
+RENTALS_PER_DATE_SQL = f"""WITH {REPORTED_RENTALS_CTES}
+SELECT day AS rental_date, count(*) AS RentalsCount FROM reported GROUP BY day"""
 
 
 def rentals_per_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Report 3: rentals per day of the week through the date dimension."""
-    star = _star(spark, root)
+    star = _reported(spark, root)
     return reports.rentals_per_weekday(star["fact_rentals"], star["dim_date"])
 
 
-RENTALS_PER_WEEKDAY_SQL = f"""WITH {DIRECT_STAR_CTES}
-SELECT d.day_of_week, COUNT(*) AS RentalsCount
-FROM fact_rentals r JOIN dim_date d ON r.rental_date = d.date
-GROUP BY d.day_of_week"""
+RENTALS_PER_WEEKDAY_SQL = f"""WITH {REPORTED_RENTALS_CTES}
+SELECT dayname(day) AS day_of_week, count(*) AS RentalsCount FROM reported WHERE day IS NOT NULL GROUP BY 1"""
 
 
 def rentals_per_category(spark: SparkSession, root: str) -> DataFrame:
     """Report 4: rentals per film category name."""
-    star = _star(spark, root)
+    star = _reported(spark, root)
     return reports.rentals_per_category(star["fact_rentals"], star["dim_film"])
 
 
-RENTALS_PER_CATEGORY_SQL = f"""WITH {DIRECT_STAR_CTES}
-SELECT f.category, COUNT(*) AS RentalsCount
-FROM fact_rentals r JOIN dim_film f ON r.film_key = f.film_key
-GROUP BY f.category"""
+RENTALS_PER_CATEGORY_SQL = f"""WITH {REPORTED_RENTALS_CTES}
+SELECT category, count(*) AS RentalsCount
+FROM reported JOIN (SELECT film_id, arg_max(name, category_id) AS category
+                    FROM film_categories JOIN categories USING (category_id) GROUP BY film_id) USING (film_id)
+GROUP BY category"""
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     """Report 5: the ten customers with the most rentals."""
-    star = _star(spark, root)
+    star = _reported(spark, root)
     return reports.top_customers(star["fact_rentals"], star["dim_customer"])
 
 
-TOP_CUSTOMERS_SQL = f"""WITH {DIRECT_STAR_CTES}
-SELECT c.first_name || ' ' || c.last_name AS FullName, COUNT(r.rental_key) AS RentalCount
-FROM fact_rentals r JOIN dim_customer c ON r.customer_key = c.customer_key
-GROUP BY c.customer_id, c.first_name, c.last_name
-ORDER BY RentalCount DESC, c.customer_id
-LIMIT 10"""
+TOP_CUSTOMERS_SQL = f"""WITH {REPORTED_RENTALS_CTES}
+SELECT first_name || ' ' || last_name AS FullName, rented AS RentalCount
+FROM located JOIN (SELECT customer_id, count(*) AS rented FROM reported GROUP BY customer_id) USING (customer_id)
+ORDER BY rented DESC, customer_id LIMIT 10"""
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, label: str, table: str,
