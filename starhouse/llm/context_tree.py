@@ -13,9 +13,8 @@ kind a document is of need not be known: its own words decide.
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +142,12 @@ def _score_grams(short: dict[str, np.ndarray]):
     return score
 
 
+def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The words of ``data``, then an end, each followed by what lies between it and the next."""
+    bounds = np.column_stack([np.append(starts, len(data)), np.append(ends, len(data) + 1)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), bounds.size - 1, [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(data.tobytes() + END)])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each slice of texts with their number in training texts, by kind. Texts of
     kind -1 are not learned from; their words count 0."""
@@ -153,22 +158,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, own = LOWER[data], kinds[row:row + len(offsets) - 1]
             _, at, inverse = np.unique(RangeHashes(data).of(starts, ends), return_index=True, return_inverse=True)
             pairs, counts = np.unique(inverse * (TREES + 1) + np.repeat(own, np.diff(first)) + 1, return_counts=True)
-            text = data.tobytes()
-            words = [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
             texts = np.bincount(own + 1, minlength=TREES + 1)
             kind = np.concatenate([pairs % (TREES + 1), np.arange(TREES + 1)]) - 1
+            wanted = np.concatenate([at[pairs // (TREES + 1)], np.full(TREES + 1, len(starts))])
             yield pa.RecordBatch.from_pydict({
-                "word": pa.array([*(words[i] for i in (pairs // (TREES + 1)).tolist()), *[END] * (TREES + 1)], pa.binary()),
+                "word": _cut(data, starts, ends).take(pa.array(2 * wanted)),
                 "kind": pa.array(kind, pa.int32()), "count": pa.array(np.where(kind < 0, 0, np.concatenate([counts, texts])), pa.int64())})
 
 
-def _spell(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column, and where each value begins, with the end of the last."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, dtype=np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def _spell(words: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words' hashes, their lengths with the space after them, and for every byte of these,
     the byte behind its context."""
-    data = np.frombuffer(b"".join(w if w == END else w + b" " for w in words), dtype=np.uint8)
-    inner = np.array([len(w) for w in words], dtype=np.int64)
-    lengths = inner + np.array([w != END for w in words], dtype=np.int64)
-    starts = np.cumsum(lengths) - lengths
+    data, bounds = _bytes(words)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    inner = lengths - (data[starts] != END[0])
     begins, place = np.repeat(starts, lengths), np.arange(len(data))
     grams = data.astype(np.int64)
     for back in range(1, DEPTH + 1):
@@ -192,9 +204,14 @@ def _listed(number: int, items: np.ndarray, owners: np.ndarray, keys: np.ndarray
     return pa.RecordBatch.from_arrays([slices, items, lists], ["slice", "item", "owners"])
 
 
+def _layout(trees: int, counted: bool) -> np.dtype:
+    """How a packed value holds a word's count, if any, and its score under each tree."""
+    return np.dtype([("count", "<i8")] * counted + [("logs", "<f4", (trees,))])
+
+
 def _packed(logs: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
     """Each row of scores, after its count if there are counts, as one short binary value."""
-    rows = np.zeros(len(logs), dtype=[("count", "<i8"), ("logs", "<f4", logs.shape[1])] if counts is not None else [("logs", "<f4", logs.shape[1])])
+    rows = np.zeros(len(logs), dtype=_layout(logs.shape[1], counts is not None))
     rows["logs"] = logs
     if counts is not None:
         rows["count"] = counts
@@ -202,49 +219,54 @@ def _packed(logs: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(rows.tobytes())])
 
 
-def _add_up(rows: pa.Table, trees: int, score=None) -> tuple[np.ndarray, ...]:
-    """The owners' keys, their numbers of items, and the sums of the items' scores for each
-    owner. With ``score``, sums of what it makes of the items' counts come first."""
-    packed, owners = rows.column("packed").to_pylist(), rows.column("owners").to_pylist()
-    titles = packed.index(None)
-    packed.pop(titles)
-    keys = np.frombuffer(owners.pop(titles), dtype=np.int64)
-    lengths = np.array([len(o) // 2 for o in owners], dtype=np.int64)
-    owners = np.frombuffer(b"".join(owners), dtype=np.uint16)
-    values = np.frombuffer(b"".join(packed), dtype=[("count", "<i8"), ("logs", "<f4", trees)] if score else [("logs", "<f4", trees)])
-    columns = values["logs"].astype(np.float64).reshape(len(values), trees)
-    if score:
-        columns = np.column_stack([score(values["count"]), columns])
-    return keys, np.bincount(owners, minlength=len(keys)), _per_key(owners, np.repeat(columns, lengths, axis=0), len(keys))
+def _add_up(rows: pa.Table, layout: np.dtype, width: int, score: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The owners' keys of ``width`` numbers, how many items each has, and the sums of what
+    ``score`` makes of these items' packed values."""
+    title = int(np.flatnonzero(rows.column("packed").is_null().to_numpy())[0])
+    owners, bounds = _bytes(rows.column("owners"))
+    start, end = bounds[title:title + 2]
+    keys = owners[start:end].copy().view(np.int64).reshape(-1, width)
+    owners = np.concatenate([owners[:start], owners[end:]]).view(np.uint16)
+    lengths = np.delete(np.diff(bounds), title) // 2
+    values = score(_bytes(rows.column("packed"))[0].copy().view(layout))
+    sums = [np.bincount(owners, np.repeat(column, lengths), len(keys)) for column in values.T]
+    return keys, np.bincount(owners, minlength=len(keys)), np.column_stack(sums)
+
+
+def _in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of all batches, at most ``WORDS_LISTED`` together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, len(batch), WORDS_LISTED):
+            part = batch.slice(start, WORDS_LISTED)
+            if sum(map(len, held)) + len(part) > WORDS_LISTED:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(part)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes behind their contexts that occur in some tens of thousands of words."""
-    words = itertools.chain.from_iterable(batch.column("word").to_pylist() for batch in batches)
-    for number, some in enumerate(itertools.batched(words, WORDS_LISTED)):
-        hashes, lengths, grams = _spell(some)
-        yield _listed(number, grams, np.repeat(np.arange(len(some)), lengths), hashes)
+    """The bytes behind their contexts that occur in some tens of thousands of words. A word's
+    key is its hash, with its count."""
+    for number, words in enumerate(_in_lists(batches)):
+        hashes, lengths, grams = _spell(words.column("word"))
+        yield _listed(number, grams, np.repeat(np.arange(len(words)), lengths), np.column_stack([hashes, words.column("total").to_numpy()]))
 
 
 def _score_words(trees: int):
     """Adds up the scores of each word's bytes."""
     def score(rows: pa.Table) -> pa.Table:
-        keys, _, logs = _add_up(rows, trees)
-        return pa.table({"word": pa.array(keys), "logs": _packed(logs)})
+        keys, _, logs = _add_up(rows, _layout(trees, False), 2, lambda values: values["logs"])
+        return pa.table({"item": pa.array(keys[:, 0]), "packed": _packed(logs, keys[:, 1])})
     return score
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words' hashes instead of the words, and their counts as binary values."""
-    for batch in batches:
-        counts = np.asarray(batch.column("_count"), dtype=np.int64)
-        yield pa.RecordBatch.from_pydict({"word": pa.array(_spell(batch.column("word").to_pylist())[0]), "packed": _packed(np.zeros((len(counts), 0)), counts)})
-
-
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each byte follows its context, for some of the words."""
     for batch in batches:
-        _, lengths, grams = _spell(batch.column("word").to_pylist())
+        _, lengths, grams = _spell(batch.column("word"))
         grams, at = np.unique(grams, return_inverse=True)
         yield pa.RecordBatch.from_pydict({"gram": pa.array(grams), **_named("count", _per_key(at, np.repeat(_columns(batch, "count"), lengths, axis=0), len(grams)))})
 
@@ -287,12 +309,12 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score_texts(shares: np.ndarray, tokens: int, different: int):
     """Adds up the words' scores for each text of a slice, and averages the trees by their shares."""
     def score(rows: pa.Table) -> pa.Table:
-        word = lambda counts: np.column_stack([counts > 0, np.log10((counts + 1) / (tokens + different + 1))])
-        keys, number, sums = _add_up(rows, len(shares), word)
+        known = lambda words: np.column_stack([words["count"] > 0, np.log10((words["count"] + 1) / (tokens + different + 1)), words["logs"]])
+        keys, number, sums = _add_up(rows, _layout(len(shares), True), 1, known)
         logs = sums[:, 2:] + np.log10(shares)
         most = logs.max(axis=1, keepdims=True)
         total = most[:, 0] + np.log10((10.0 ** (logs - most)).sum(axis=1))
-        return pa.table({"key": pa.array(keys), "n_tokens": pa.array(number.astype(np.int64)), "n_known": pa.array(sums[:, 0].astype(np.int64)), "base_score": pa.array(sums[:, 1]), "score": pa.array(total)})
+        return pa.table({"key": pa.array(keys[:, 0]), "n_tokens": pa.array(number.astype(np.int64)), "n_known": pa.array(sums[:, 0].astype(np.int64)), "base_score": pa.array(sums[:, 1]), "score": pa.array(total)})
     return score
 
 
@@ -329,14 +351,16 @@ def score_probability(docs: DataFrame) -> DataFrame:
     shares = (np.array(ends, dtype=np.float64) + 0.5) / (sum(ends) + 0.5 * len(trees))
 
     fields = lambda name: ", ".join(f"{name}{k} double" for k in trees)
-    grams = _stored(_sums(words.mapInArrow(_count_grams, f"gram bigint, {fields('count')}"), "gram", "count"))
+    end = F.lit(bytearray(END))
+    words = words.withColumn("total", every).withColumn("word", F.when(F.col("word") == end, end).otherwise(F.concat("word", F.lit(bytearray(b" ")))))
+    grams = _stored(_sums(words.drop("total").mapInArrow(_count_grams, f"gram bigint, {fields('count')}"), "gram", "count"))
     dealt = grams.withColumn("part", F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(parts)))
     short = {} if grams.isEmpty() else _short_levels(grams, dealt.groupBy("part").applyInArrow(_reached, f"key bigint, {fields('log')}"))
     scores = dealt.groupBy("part").applyInArrow(_score_grams(short), "item bigint, packed binary")
-    spelled = words.select("word").mapInArrow(_list_grams, _LISTED).join(scores, "item", "left").select("slice", "owners", "packed")
-    logs = spelled.groupBy("slice").applyInArrow(_score_words(len(trees)), "word bigint, logs binary")
-    counts = words.select("word", every.alias("_count")).mapInArrow(_hashed, "word bigint, packed binary")
-    scored = logs.join(counts, "word").select(F.col("word").alias("item"), F.concat("packed", "logs").alias("packed"))
+    # Words in order share their first bytes with their neighbours, which shortens the lists.
+    listed = words.select("word", "total").sortWithinPartitions("word").mapInArrow(_list_grams, _LISTED)
+    spelled = listed.join(scores, "item", "left").select("slice", "owners", "packed")
+    scored = spelled.groupBy("slice").applyInArrow(_score_words(len(trees)), "item bigint, packed binary")
 
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     listed = keyed.select("key", "text").mapInArrow(_list_words, _LISTED).join(scored, "item", "left").select("slice", "owners", "packed")
