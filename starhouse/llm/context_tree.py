@@ -318,11 +318,21 @@ def _score_texts(shares: np.ndarray, tokens: int, different: int):
     return score
 
 
+#: With this setting, Spark removes the shuffle files of a query when it ends.
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` as written to the shared run folder, which takes less room than a checkpoint."""
-    path = new_run_folder(rows.sparkSession, "context-tree")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    """``rows`` as written to the shared run folder, which takes less room than a checkpoint and
+    than the shuffle files behind them."""
+    spark = rows.sparkSession
+    path, before = new_run_folder(spark, "context-tree"), spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def score_probability(docs: DataFrame) -> DataFrame:
@@ -360,7 +370,7 @@ def score_probability(docs: DataFrame) -> DataFrame:
     # Words in order share their first bytes with their neighbours, which shortens the lists.
     listed = words.select("word", "total").sortWithinPartitions("word").mapInArrow(_list_grams, _LISTED)
     spelled = listed.join(scores, "item", "left").select("slice", "owners", "packed")
-    scored = spelled.groupBy("slice").applyInArrow(_score_words(len(trees)), "item bigint, packed binary")
+    scored = _stored(spelled.groupBy("slice").applyInArrow(_score_words(len(trees)), "item bigint, packed binary"))
 
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     listed = keyed.select("key", "text").mapInArrow(_list_words, _LISTED).join(scored, "item", "left").select("slice", "owners", "packed")
