@@ -1,23 +1,25 @@
 """Quality of documents by co-training of two classifiers that see different things.
 
-One sees only the text: how often which kinds of characters follow each other. The other sees
-only the metadata: source, language and length. In each round, either labels the unlabelled
+One sees only the text: its words and word pairs, how much of it repeats, and which kinds of
+characters follow each other. The other sees only the metadata: source, language and length. In each round, either labels the unlabelled
 documents of which it is sure, and the other learns from those labels too. At the end, the
 scores of both are calibrated and weighed on labelled documents that neither has seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
-from starhouse.llm.text_bytes import text_slices
+from starhouse.llm.text_bytes import LOWER, RangeHashes, find_words, mix, text_slices
 from starhouse.runtime import cut_lineage
 
 #: At most this many unlabelled documents take part in the exchange, those whose ids hash lowest.
@@ -38,33 +40,104 @@ for _number, _bytes in enumerate(KINDS):
 _kind[128:] = len(KINDS)
 _WIDTH = len(KINDS) + 2
 
-
-def text_view(texts: pa.Array) -> np.ndarray:
-    """Per text, the square roots of the shares of all pairs of neighbouring kinds of characters."""
-    parts = [np.zeros((0, _WIDTH * _WIDTH))]
-    for _, data, offsets in text_slices(texts):
+#: Words are hashed into so many bits, and word pairs into as many.
+BUCKET_BITS = 12
+COMMON_BITS = 20
+_DENSE = _WIDTH * _WIDTH + 4
+_COLUMNS = _DENSE + (2 << BUCKET_BITS)
+_in_line = np.ones(256, dtype=bool)
+_in_line[list(b"\r\n")] = False
+
+
+def _hashed(keys: np.ndarray, texts: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each text and bucket of ``keys``: the text, the bucket and the square root of its share
+    of the text's keys. Then the share of each text's keys that are different."""
+    held = np.sort(texts.astype(np.uint64) << np.uint64(48) | keys >> np.uint64(16))
+    number = np.maximum(1, np.bincount(texts, minlength=count))
+    new = np.ones(len(held), dtype=bool)
+    new[1:] = held[1:] != held[:-1]
+    different = np.bincount((held[new] >> np.uint64(48)).astype(np.int64), minlength=count) / number
+    places = (held >> np.uint64(48 - BUCKET_BITS)).astype(np.int64)
+    at = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]])) if len(places) else places
+    text, bucket = places[at] >> BUCKET_BITS, places[at] & (1 << BUCKET_BITS) - 1
+    return text, bucket, np.sqrt(np.diff(np.append(at, len(places))) / number[text]), different
+
+
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the different words of each text."""
+    for batch in batches:
+        for _, data, offsets in text_slices(batch.column("text")):
+            starts, ends, first = find_words(data, offsets)
+            held = np.unique(np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(first)) << np.uint64(48) | RangeHashes(LOWER[data]).of(starts, ends) >> np.uint64(16))
+            words, texts = np.unique(held & np.uint64((1 << 48) - 1), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words.astype(np.int64)), "texts": pa.array(texts)})
+
+
+def find_common_words(good: DataFrame) -> np.ndarray:
+    """Which hashes, by their first ``COMMON_BITS`` bits, are of words in at least a hundredth of the texts of ``good``."""
+    words = good.select("text").mapInArrow(_list_words, "word bigint, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts"))
+    common = words.where(F.col("texts") >= F.lit(max(2, good.count() / 100))).select("word").toArrow()
+    known = np.zeros(1 << COMMON_BITS, dtype=bool)
+    known[common.column("word").to_numpy() >> 48 - COMMON_BITS] = True
+    return known
+
+
+def text_view(texts: pa.Array, common: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Features of the texts, slice by slice: its first row, its number of texts, and for every
+    feature that is not 0 its text in the slice, its column and its value.
+
+    The columns are the square roots of the shares of all pairs of neighbouring kinds of
+    characters, the shares of repeated words, word pairs and lines, the share of words that are
+    ``common``, and the square roots of the shares of hashed words and word pairs.
+    """
+    for row, data, offsets in text_slices(texts):
         count = len(offsets) - 1
         kinds = _kind[data]
-        text = np.repeat(np.arange(count), np.diff(offsets))
-        inner = text[1:] == text[:-1]
-        pairs = (text[1:] * _WIDTH + kinds[:-1]) * _WIDTH + kinds[1:]
-        table = np.bincount(pairs[inner], minlength=count * _WIDTH * _WIDTH).reshape(count, -1)
-        parts.append(np.sqrt(table / np.maximum(1, table.sum(axis=1, keepdims=True))))
-    return np.concatenate(parts)
-
-
-@F.arrow_udf(ArrayType(DoubleType()))
-def _text_view(texts: pa.Array) -> pa.Array:
-    rows = text_view(texts)
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
-
-
-def with_views(docs: DataFrame) -> DataFrame:
+        text = np.repeat(np.arange(count) * _WIDTH * _WIDTH, np.diff(offsets))
+        pairs = (text[1:] + kinds[:-1] * _WIDTH + kinds[1:])[text[1:] == text[:-1]]
+        table = np.bincount(pairs, minlength=count * _WIDTH * _WIDTH).reshape(count, -1)
+        table = np.sqrt(table / np.maximum(1, table.sum(axis=1, keepdims=True)))
+
+        hashes = RangeHashes(LOWER[data])
+        starts, ends, first = find_words(data, offsets)
+        words, owner = hashes.of(starts, ends), np.repeat(np.arange(count), np.diff(first))
+        inner = owner[1:] == owner[:-1]
+        both = mix(words[:-1] * np.uint64(3) + words[1:])[inner]
+        *word, different = _hashed(words, owner, count)
+        *pair, different_pairs = _hashed(both, owner[1:][inner], count)
+        starts, ends, first = find_words(data, offsets, _in_line)
+        *_, different_lines = _hashed(hashes.of(starts, ends), np.repeat(np.arange(count), np.diff(first)), count)
+        shares = [np.where(x > 0, 1 - x, 0) for x in (different, different_pairs, different_lines)]
+
+        known = common[words >> np.uint64(64 - COMMON_BITS)]
+        dense = np.column_stack([table, *shares, np.bincount(owner, known, count) / np.maximum(1, np.bincount(owner, minlength=count))])
+        at, column = np.nonzero(dense)
+        yield (row, count, np.concatenate([at, word[0], pair[0]]),
+               np.concatenate([column, word[1] + _DENSE, pair[1] + _DENSE + (1 << BUCKET_BITS)]), np.concatenate([dense[at, column], word[2], pair[2]]))
+
+
+def _text_vectors(common: np.ndarray):
+    """A function of texts that returns their text views as vectors."""
+    @F.arrow_udf(VectorUDT())
+    def vectors(texts: pa.Array) -> pa.Array:
+        sizes, columns, values = [np.zeros(1, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
+        for _, count, text, column, value in text_view(texts, common):
+            order = np.argsort(text, kind="stable")
+            sizes.append(np.bincount(text, minlength=count))
+            columns.append(column[order])
+            values.append(value[order])
+        bounds = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x), kind)) for x, kind in ((columns, pa.int32()), (values, pa.float64()))]
+        return pa.StructArray.from_arrays([pa.array(np.zeros(len(texts)), pa.int8()), pa.array(np.full(len(texts), _COLUMNS), pa.int32()), *lists], ["type", "size", "indices", "values"])
+    return vectors
+
+
+def with_views(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """``docs`` with the vectors of both views, ``_text_view`` and ``_metadata_view``."""
     columns = {"_source": F.coalesce("source", F.lit("")), "_lang": F.coalesce("lang", F.lit("")),
                "_length": F.coalesce(F.round(F.log2(F.greatest("n_chars", F.lit(1)))), F.lit(-1)).cast("string")}
     hasher = FeatureHasher(inputCols=list(columns), outputCol="_metadata_view", numFeatures=512)
-    return hasher.transform(docs.withColumns(columns).withColumn("_text_view", array_to_vector(_text_view("text")))).drop(*columns)
+    return hasher.transform(docs.withColumns(columns).withColumn("_text_view", _text_vectors(common)("text"))).drop(*columns)
 
 
 def _logit(probability: Column) -> Column:
@@ -73,7 +146,8 @@ def _logit(probability: Column) -> Column:
 
 
 def _fit(rows: DataFrame, view: str, label: str):
-    fit = LogisticRegression(featuresCol=view, labelCol=label, predictionCol="_predicted", rawPredictionCol="_raw", probabilityCol="_probability", maxIter=25, regParam=1e-4)
+    # Unscaled, the many rare words weigh less than what holds for the whole text.
+    fit = LogisticRegression(featuresCol=view, labelCol=label, predictionCol="_predicted", rawPredictionCol="_raw", probabilityCol="_probability", maxIter=25, regParam=1e-4, standardization=view != "_text_view")
     return fit.fit(rows.where(F.col(label).isNotNull()))
 
 
@@ -96,7 +170,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     marked = labelled.where("label IS NOT NULL").select("doc_id", "text", "source", "lang", "n_chars", F.col("label").cast("double").alias("label"), held.alias("_held"))
     unknown = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(labelled.select("doc_id")), "doc_id", "left_anti")
     pool = unknown.orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_DOCUMENTS).withColumns({"label": F.lit(None).cast("double"), "_held": F.lit(False)})
-    rows = cut_lineage(with_views(marked.unionByName(pool)).drop("text"))
+    common = find_common_words(marked.where("label = 1"))
+    rows = cut_lineage(with_views(marked.unionByName(pool), common).drop("text"))
     kinds = {(r["_held"], r["label"]) for r in rows.where("label IS NOT NULL").select("_held", "label").distinct().collect()}
     if len({label for _, label in kinds}) < 2:
         return docs.withColumn("quality", F.struct(*[F.lit(1.0).alias(c) for c in ("score", "text_score", "metadata_score")], F.lit(True).alias("kept")))
@@ -114,6 +189,6 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         judged = _judge(by_metadata, _judge(by_text, rows, "_text_score"), "_metadata_score")
         return judged.withColumn("_both", array_to_vector(F.array(_logit(F.col("_text_score")), _logit(F.col("_metadata_score")))))
 
-    scored = _judge(_fit(both(tested), "_both", "label"), both(with_views(docs)), "_score")
+    scored = _judge(_fit(both(tested), "_both", "label"), both(with_views(docs, common)), "_score")
     quality = F.struct(F.col("_score").alias("score"), F.col("_text_score").alias("text_score"), F.col("_metadata_score").alias("metadata_score"), (F.col("_score") >= LEAST_SCORE).alias("kept"))
     return scored.select(*docs.columns, quality.alias("quality"))

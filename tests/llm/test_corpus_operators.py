@@ -133,6 +133,18 @@ def test_small_and_empty_tables_have_defined_results(docs):
     assert identify_languages(docs, docs.select("text", "lang").limit(0)).where("languages.main != 'und'").count() == 0
 
 
+def test_quality_sees_words_and_repetition(spark):
+    # All texts are made up for the test. Their words have the same length and kinds of letters.
+    draw = np.random.default_rng(5)
+    fine, junk = ("river stone cloud bread chair house green light table water plant music".split(), "cheap pills click prize bonus crypt lucky spins loans rolex debts shops".split())
+    text = {"fine": lambda: " ".join(draw.choice(fine, 60)), "junk": lambda: " ".join(draw.choice(junk, 60)), "same": lambda: " ".join([*draw.choice(fine, 3)] * 20)}
+    rows = [(n, text[kind](), "web", "en", 359, kind) for n, kind in enumerate(["fine", "fine", "junk", "same"] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long, kind string")
+    labelled = docs.where("doc_id < 300").withColumn("label", (F.col("kind") == "fine").cast("int")).drop("kind")
+    found = score_quality(docs, labelled).where("doc_id >= 300").groupBy("kind").agg(F.avg(F.col("quality.kept").cast("int"))).collect()
+    assert {kind: round(share, 1) for kind, share in found} == {"fine": 1, "junk": 0, "same": 0}
+
+
 def test_learned_scores_on_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     labels, lang = spark.read.parquet(f"{root}/labels.parquet"), spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
