@@ -1,7 +1,7 @@
 """Quality of documents by co-training of two classifiers that see different things.
 
 One sees only the text: its words and word pairs, how much of it repeats, and which kinds of
-characters follow each other. The other sees only the metadata: source, language and length. In each round, either labels the unlabelled
+characters follow each other. The other sees only the metadata: source, language and length. In each round, either labels all unlabelled
 documents of which it is sure, and the other learns from those labels too. At the end, the
 scores of both are calibrated and weighed on labelled documents that neither has seen.
 """
@@ -12,18 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from starhouse.llm.text_bytes import LOWER, RangeHashes, find_words, mix, text_slices
 from starhouse.runtime import cut_lineage
 
-#: At most this many unlabelled documents take part in the exchange, those whose ids hash lowest.
-UNLABELLED_DOCUMENTS = 20_000
 ROUNDS = 3
 
 #: Probability from which on a classifier is sure of a label.
@@ -43,6 +42,9 @@ _WIDTH = len(KINDS) + 2
 #: Words are hashed into so many bits, and word pairs into as many.
 BUCKET_BITS = 12
 COMMON_BITS = 20
+
+#: Bytes of text whose features are computed together. They take some dozen times as much memory.
+VIEW_BYTES = 1 << 20
 _DENSE = _WIDTH * _WIDTH + 4
 _COLUMNS = _DENSE + (2 << BUCKET_BITS)
 _in_line = np.ones(256, dtype=bool)
@@ -90,7 +92,7 @@ def text_view(texts: pa.Array, common: np.ndarray) -> Iterator[tuple[int, int, n
     characters, the shares of repeated words, word pairs and lines, the share of words that are
     ``common``, and the square roots of the shares of hashed words and word pairs.
     """
-    for row, data, offsets in text_slices(texts):
+    for row, data, offsets in text_slices(texts, VIEW_BYTES):
         count = len(offsets) - 1
         kinds = _kind[data]
         text = np.repeat(np.arange(count) * _WIDTH * _WIDTH, np.diff(offsets))
@@ -132,12 +134,24 @@ def _text_vectors(common: np.ndarray):
     return vectors
 
 
-def with_views(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``docs`` with the vectors of both views, ``_text_view`` and ``_metadata_view``."""
-    columns = {"_source": F.coalesce("source", F.lit("")), "_lang": F.coalesce("lang", F.lit("")),
-               "_length": F.coalesce(F.round(F.log2(F.greatest("n_chars", F.lit(1)))), F.lit(-1)).cast("string")}
-    hasher = FeatureHasher(inputCols=list(columns), outputCol="_metadata_view", numFeatures=512)
-    return hasher.transform(docs.withColumns(columns).withColumn("_text_view", _text_vectors(common)("text"))).drop(*columns)
+def _text_scores(common: np.ndarray, model: LogisticRegressionModel):
+    """A function of texts that returns their probabilities under ``model``, without a vector for each."""
+    weights, intercept = model.coefficients.toArray(), model.intercept
+
+    @F.arrow_udf(DoubleType())
+    def scores(texts: pa.Array) -> pa.Array:
+        sums = [np.bincount(text, weights[column] * value, count) for _, count, text, column, value in text_view(texts, common)]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *sums]) + intercept, -700, 700))))
+    return scores
+
+
+_METADATA = ["_source", "_lang", "_length"]
+_hasher = {"inputCols": _METADATA, "outputCol": "_metadata_view", "numFeatures": 512}
+
+
+def _with_metadata(docs: DataFrame) -> DataFrame:
+    length = F.coalesce(F.round(F.log2(F.greatest("n_chars", F.lit(1)))), F.lit(-1)).cast("string")
+    return docs.withColumns(dict(zip(_METADATA, (F.coalesce("source", F.lit("")), F.coalesce("lang", F.lit("")), length))))
 
 
 def _logit(probability: Column) -> Column:
@@ -145,14 +159,23 @@ def _logit(probability: Column) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
-def _fit(rows: DataFrame, view: str, label: str):
+def _fit_text(rows: DataFrame) -> LogisticRegressionModel:
     # Unscaled, the many rare words weigh less than what holds for the whole text.
-    fit = LogisticRegression(featuresCol=view, labelCol=label, predictionCol="_predicted", rawPredictionCol="_raw", probabilityCol="_probability", maxIter=25, regParam=1e-4, standardization=view != "_text_view")
-    return fit.fit(rows.where(F.col(label).isNotNull()))
+    return LogisticRegression(featuresCol="_text_view", labelCol="label", maxIter=25, regParam=1e-4, standardization=False).fit(rows)
 
 
-def _judge(model, rows: DataFrame, score: str) -> DataFrame:
-    return model.transform(rows).withColumn(score, vector_to_array("_probability")[1]).drop("_predicted", "_raw", "_probability")
+def _fit_metadata(counts: DataFrame) -> LogisticRegressionModel:
+    """Learns from the number of documents with each metadata and label, as from the documents themselves."""
+    return LogisticRegression(featuresCol="_metadata_view", labelCol="label", weightCol="_count", maxIter=25, regParam=1e-4).fit(FeatureHasher(**_hasher).transform(counts))
+
+
+def _judge_metadata(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+    judged = model.transform(FeatureHasher(**_hasher).transform(rows))
+    return judged.withColumn("_metadata_score", vector_to_array(model.getProbabilityCol())[1]).drop("_metadata_view", model.getRawPredictionCol(), model.getProbabilityCol(), model.getPredictionCol())
+
+
+def _sure(score: str) -> Column:
+    return F.when(F.col(score) >= SURE, 1.0).when(F.col(score) <= 1 - SURE, 0.0)
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -169,26 +192,31 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(4)) == 0
     marked = labelled.where("label IS NOT NULL").select("doc_id", "text", "source", "lang", "n_chars", F.col("label").cast("double").alias("label"), held.alias("_held"))
     unknown = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(labelled.select("doc_id")), "doc_id", "left_anti")
-    pool = unknown.orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_DOCUMENTS).withColumns({"label": F.lit(None).cast("double"), "_held": F.lit(False)})
+    unknown = _with_metadata(unknown)
     common = find_common_words(marked.where("label = 1"))
-    rows = cut_lineage(with_views(marked.unionByName(pool), common).drop("text"))
-    kinds = {(r["_held"], r["label"]) for r in rows.where("label IS NOT NULL").select("_held", "label").distinct().collect()}
+    rows = cut_lineage(_with_metadata(marked).withColumn("_text_view", _text_vectors(common)("text")).drop("text"))
+    kinds = {(r["_held"], r["label"]) for r in rows.select("_held", "label").distinct().collect()}
     if len({label for _, label in kinds}) < 2:
         return docs.withColumn("quality", F.struct(*[F.lit(1.0).alias(c) for c in ("score", "text_score", "metadata_score")], F.lit(True).alias("kept")))
     apart = all(len({label for h, label in kinds if h is part}) == 2 for part in (False, True))
-    learned, tested = (rows.where("NOT _held"), rows.where("_held")) if apart else (rows, rows.where("label IS NOT NULL"))
-
-    learned = learned.withColumns({"_for_text": F.col("label"), "_for_metadata": F.col("label")})
-    for _ in range(ROUNDS):
-        by_text, by_metadata = _fit(learned, "_text_view", "_for_text"), _fit(learned, "_metadata_view", "_for_metadata")
-        judged = _judge(by_metadata, _judge(by_text, learned, "_text_score"), "_metadata_score")
-        sure = {view: F.when(F.col(score) >= SURE, 1.0).when(F.col(score) <= 1 - SURE, 0.0) for view, score in (("text", "_text_score"), ("metadata", "_metadata_score"))}
-        learned = cut_lineage(judged.withColumns({"_for_text": F.coalesce("label", sure["metadata"]), "_for_metadata": F.coalesce("label", sure["text"])}).drop("_text_score", "_metadata_score"))
+    learned, tested = (rows.where("NOT _held"), rows.where("_held")) if apart else (rows, rows)
+
+    by_hand = learned.groupBy(*_METADATA, "label").agg(F.count(F.lit(1)).alias("_count"))
+    by_text = _fit_text(learned)
+    for _ in range(ROUNDS - 1):
+        judged = unknown.withColumn("_text_score", _text_scores(common, by_text)("text")).withColumn("label", _sure("_text_score"))
+        counts = cut_lineage(judged.groupBy(*_METADATA, "label").agg(F.count(F.lit(1)).alias("_count")))
+        by_metadata = _fit_metadata(by_hand.unionByName(counts.where("label IS NOT NULL")))
+        if _judge_metadata(by_metadata, counts).where(_sure("_metadata_score").isNotNull()).isEmpty():
+            break  # The text's classifier would learn the same again, and so would the other.
+        taught = _judge_metadata(by_metadata, unknown).withColumn("label", _sure("_metadata_score")).where("label IS NOT NULL")
+        by_text = _fit_text(learned.select("label", "_text_view").unionByName(taught.select("label", _text_vectors(common)("text").alias("_text_view"))))
 
     def both(rows: DataFrame) -> DataFrame:
-        judged = _judge(by_metadata, _judge(by_text, rows, "_text_score"), "_metadata_score")
-        return judged.withColumn("_both", array_to_vector(F.array(_logit(F.col("_text_score")), _logit(F.col("_metadata_score")))))
+        return _judge_metadata(by_metadata, rows).withColumn("_both", array_to_vector(F.array(_logit(F.col("_text_score")), _logit(F.col("_metadata_score")))))
 
-    scored = _judge(_fit(both(tested), "_both", "label"), both(with_views(docs, common)), "_score")
+    tested = by_text.transform(tested).withColumn("_text_score", vector_to_array(by_text.getProbabilityCol())[1]).select("label", "_text_score", *_METADATA)
+    weighed = LogisticRegression(featuresCol="_both", labelCol="label", maxIter=25, regParam=1e-4).fit(both(tested))
+    scored = weighed.transform(both(_with_metadata(docs.withColumn("_text_score", _text_scores(common, by_text)("text"))))).withColumn("_score", vector_to_array(weighed.getProbabilityCol())[1])
     quality = F.struct(F.col("_score").alias("score"), F.col("_text_score").alias("text_score"), F.col("_metadata_score").alias("metadata_score"), (F.col("_score") >= LEAST_SCORE).alias("kept"))
     return scored.select(*docs.columns, quality.alias("quality"))

@@ -32,8 +32,8 @@ _VALUES = np.random.default_rng(20_240_229).integers(1, 1 << 63, 256, dtype=np.u
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into slices of about ``SLICE_BYTES`` of text. Yields the row at which
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into slices of about ``size`` bytes of text. Yields the row at which
     each slice begins, the bytes of its texts and the offset at which each text starts, with
     the end of the last; NULL counts as an empty text."""
     if isinstance(texts, pa.ChunkedArray):
@@ -46,7 +46,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         end = min(end, row + SLICE_ROWS)
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end

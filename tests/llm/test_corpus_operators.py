@@ -145,6 +145,16 @@ def test_quality_sees_words_and_repetition(spark):
     assert {kind: round(share, 1) for kind, share in found} == {"fine": 1, "junk": 0, "same": 0}
 
 
+def test_quality_learns_from_every_unlabelled_document(spark):
+    # All texts are made up for the test. No document of the source "spam" is labelled.
+    text = F.when(F.col("good"), "river stone cloud bread chair house").otherwise("cheap pills click prize bonus crypt")
+    docs = spark.range(30_000).withColumn("source", F.when(F.xxhash64("id") > F.lit(-2**63 + 2**64 // 4 * 3), "spam").otherwise("web"))
+    docs = docs.withColumn("good", (F.col("source") == "web") & (F.col("id") % 4 > 0)).select(F.col("id").alias("doc_id"), text.alias("text"), "source", F.lit("en").alias("lang"), F.lit(35).alias("n_chars"), "good")
+    labelled = docs.where("source = 'web' AND doc_id < 600").withColumn("label", F.col("good").cast("int")).drop("good")
+    scores = dict(score_quality(docs, labelled).groupBy("source").agg(F.avg("quality.metadata_score")).collect())
+    assert scores["spam"] < 0.1 and scores["web"] > 0.6
+
+
 def test_learned_scores_on_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     labels, lang = spark.read.parquet(f"{root}/labels.parquet"), spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
