@@ -15,6 +15,7 @@ from starhouse.llm.jaccard_join import group_similar
 from starhouse.llm.labelled import choose_labelled
 from starhouse.llm.languages import identify_languages
 from starhouse.llm.mixing import mix_sources
+from starhouse.llm.piece_encoding import encode_pieces
 from starhouse.llm.quality_classifier import score_quality
 from starhouse.llm.quality_rules import apply_quality_rules
 from starhouse.llm.sharding import assign_shards
@@ -47,6 +48,14 @@ def encode_corpus(spark: SparkSession, root: str, ranks_path: str | None = None)
     return encoded.select("doc_id", "encoded.n_tokens", F.sha2("encoded.ids", 256).alias("ids_sha256"), F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
 
 
+def encode_corpus_pieces(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Number of SentencePiece tokens of each document with the end, and checksums of its ids and of the text they decode to."""
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"), path)
+    ids = F.array_join(F.col("pieces.ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", "pieces.n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("pieces.decoded", 256).alias("decoded_sha256"))
+
+
 def filter_corpus_by_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts of each document and whether it is kept; documents labelled as good are the trusted text."""
     trusted = read_table(spark, root, "labels").where("quality = 1")

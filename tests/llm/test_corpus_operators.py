@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from starhouse.llm.context_tree import score_probability
 from starhouse.llm.jaccard_join import group_similar
 from starhouse.llm.languages import identify_languages
 from starhouse.llm.mixing import mix_sources, repeat_documents
+from starhouse.llm.piece_encoding import encode_pieces
 from starhouse.llm.quality_classifier import score_quality
 from starhouse.llm.quality_rules import apply_quality_rules
 from starhouse.llm.sharding import assign_shards
@@ -66,6 +68,18 @@ def test_encoding_equals_the_public_tokenizer_and_round_trips(docs):
     assert len({hashed[entry] for entry in ranks}) == len(ranks)
 
 
+def test_pieces_equal_the_public_tokenizer(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    public = sentencepiece.SentencePieceProcessor(model_file=path)
+    # Texts made up for the test: markers and white space of all kinds, control characters and names of special pieces.
+    odd = [" ", "   ", " a", "  a b  ", "▁a▁", "a\t\r\n\x00b", "<s>x</s><0x41><unk>", "x" * 3000, " " * 99 + "y", "a\u3000ﬁ", "$$$## $5.99 ab1c"]
+    more = spark.createDataFrame([(100 + i, t) for i, t in enumerate(odd)], "doc_id long, text string").withColumn("pieces", F.lit("x"))
+    for row in encode_pieces(docs.select("doc_id", "text").withColumn("pieces", F.lit("x")).unionByName(more), path).collect():
+        ids = public.encode(row.text or "", add_eos=True)
+        assert (row.pieces.ids, row.pieces.n_tokens, row.pieces.decoded) == (ids, len(ids), public.decode(ids))
+    assert encode_pieces(docs.limit(0), path).count() == 0
+
+
 def test_rules_equal_brute_force(spark, docs):
     trusted = spark.createDataFrame([(5,), (9,), (None,)], "doc_id long")
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
