@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starhouse.operators.keys import assign_surrogate_keys
 from starhouse.runtime import cut_lineage, new_run_folder
 
 #: Rows of a block, the unit that bounds decide on, and of a shelf, the unit that is read from storage.
@@ -203,10 +204,10 @@ def mine_hard_negatives(vectors: DataFrame, anchors: str, positives: int = 5, ne
     shelves = count // SHELF_ROWS + spark.sparkContext.defaultParallelism
     placed = rows.mapInArrow(place, from_arrow_schema(_CELLS)).repartitionByRange(shelves, "place", "id").sortWithinPartitions("place", "id", "label", "cells")
     placed.mapInArrow(_pack, from_arrow_schema(_BLOCKS)).write.partitionBy("shelf").parquet(f"{folder}/blocks")
-    batches = asked * dims * 8 // BATCH_BYTES + 1
-    waiting = cut_lineage(rows.where(anchors).distinct().mapInArrow(place, from_arrow_schema(_CELLS)).repartitionByRange(batches, "place", "id").withColumn("batch", F.spark_partition_id()))
-    for (batch,) in waiting.select("batch").distinct().collect():
-        table = waiting.where(F.col("batch") == batch).orderBy("place", "id").toArrow()
+    step = max(BATCH_BYTES // (dims * 8), 1)
+    waiting = cut_lineage(assign_surrogate_keys(rows.where(anchors).distinct().mapInArrow(place, from_arrow_schema(_CELLS)), ["place", "id"], "number"))
+    for batch in range(-(-waiting.count() // step)):
+        table = waiting.where(F.col("number").between(batch * step + 1, (batch + 1) * step)).orderBy("number").toArrow()
         blocks = spark.read.schema(from_arrow_schema(_BLOCKS)).parquet(f"{folder}/blocks")
         ids, labels = (table.column(c).to_numpy() for c in ("id", "label"))
         cells = np.frombuffer(b"".join(table.column("cells").to_pylist()), dtype=np.int32).reshape(len(ids), dims)
