@@ -22,6 +22,7 @@ from starhouse.operators.versions import latest_with_version_count
 from starhouse.plans.rental_model import (
     current_customers, current_rentals, customer_geography, film_top_category,
 )
+from starhouse.runtime import cut_lineage
 from starhouse.sources.tables import read_tables
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
@@ -260,8 +261,8 @@ GROUP BY 1, 2 HAVING count(*) >= 2"""
 def customer_rental_weights(spark: SparkSession, root: str) -> DataFrame:
     """Each renting customer's share of all current rentals (a sampling weight)."""
     t = _current(spark, root, "rentals", rental_cols=["customer_id"])
-    counts = t["rentals"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("rental_count"))
-    total = t["rentals"].count()
+    counts = cut_lineage(t["rentals"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("rental_count")))
+    total = counts.agg(F.sum("rental_count")).first()[0] or 0
     return counts.withColumn("weight", F.col("rental_count") / F.lit(float(total)))
 
 
@@ -277,8 +278,8 @@ def heavy_hitter_customers(spark: SparkSession, root: str, share: float = 0.01)
     here (one row per customer and map task) and has no error.
     """
     t = _current(spark, root, "rentals", rental_cols=["customer_id"])
-    total = t["rentals"].count()
-    counts = t["rentals"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_rentals"))
+    counts = cut_lineage(t["rentals"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_rentals")))
+    total = counts.agg(F.sum("est_rentals")).first()[0] or 0
     return counts.where(F.col("est_rentals") >= F.lit(share * total))
 
 

@@ -16,7 +16,7 @@ from starhouse.operators.keys import assign_surrogate_keys
 from starhouse.operators.upsert import scd1_upsert
 from starhouse.operators.versions import latest_by_key
 from starhouse.plans.direct_load import (
-    DIM_CUSTOMER_COLUMNS, FACT_COLUMNS, customer_rows, date_rows, fact_rows, film_rows, keyed_dimension,
+    DIM_CUSTOMER_COLUMNS, FACT_COLUMNS, customer_rows, date_rows, fact_rows, film_rows, keyed_dimension, upsert_fact,
 )
 from starhouse.plans.rental_model import customer_geography
 from starhouse.runtime import new_run_folder
@@ -100,8 +100,8 @@ def incremental_fact_upsert(spark: SparkSession, root: str, cutoff: dt.datetime
     dates_root = f"{base}/dim_date"
     write_new_version(date_rows(early, None, None), dates_root)
     write_new_version(date_rows(late, read_current(spark, dates_root), None), dates_root)
-    batch = fact_rows(latest_by_key(late, "rental_id"), t["inventory"], dim_customer, dim_film)
-    merged = scd1_upsert(read_current(spark, fact_root), batch, "rental_id", "rental_key").select(*FACT_COLUMNS)
+    arrived = latest_by_key(late, "rental_id")
+    merged = upsert_fact(read_current(spark, fact_root), fact_rows(arrived, t["inventory"], dim_customer, dim_film), arrived)
     return spark.read.parquet(write_new_version(merged, fact_root))
 
 

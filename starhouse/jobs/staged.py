@@ -24,7 +24,8 @@ DIM_CUSTOMER_STAGED_COLUMNS = ["customer_key", "customer_id", "first_name", "las
 
 def load_staged(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
     """Clean, rebuild the whole star as one new version under ``out_root/star``, publish
-    it by day under ``out_root/published``, and return the tables as stored."""
+    it by day under ``published`` in the folder of that version, and return the tables as
+    stored. Days that only an older version had are thereby published no more."""
     c = staged.clean_inputs(tables)
     dim_customer = staged.staged_dim_customer(c)
     dim_film = staged.staged_dim_film(c)
@@ -36,10 +37,10 @@ def load_staged(spark: SparkSession, tables: dict[str, DataFrame], out_root: str
         "fact_rentals": staged.staged_fact(c, dim_customer, dim_film),
         "unknown_copy_rentals": staged.unknown_copy_rentals(c),
     }
-    write_star_version(star, f"{out_root}/star")
+    version = write_star_version(star, f"{out_root}/star")
     stored = current_star(spark, f"{out_root}/star", STAGED_TABLES)
     for name, time_col, key in PUBLISH_BY:
-        write_days(with_day(stored[name], time_col), f"{out_root}/published/{name}", sort_cols=[key])
+        write_days(with_day(stored[name], time_col), f"{version}/published/{name}", sort_cols=[key])
     return stored
 
 

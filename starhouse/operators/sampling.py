@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from starhouse.operators.keys import assign_surrogate_keys, running_total
 
 
+#: Buckets of the number line that are made at a time for a weighted id.
+BUCKET_RUN = 4096
+
+
 def uniform_hash(seed: int, stream: str, *cols) -> Column:
     """A 64-bit hash of (seed, stream, cols): the random source of all draws."""
     return F.xxhash64(F.lit(int(seed)), F.lit(stream), *[F.col(c) if isinstance(c, str) else c for c in cols])
@@ -51,10 +55,11 @@ def weighted_sample(spark: SparkSession, weights: DataFrame, id_col: str, weight
     width = max(1, math.ceil(total / max(ids, 1)))
     ranges = running_total(positive, [id_col], "_w", "_lo")
     ranges = ranges.withColumn("_hi", F.col("_lo") + F.col("_w"))
-    buckets = ranges.select(
-        id_col, "_lo", "_hi",
-        F.explode(F.sequence(F.floor(F.col("_lo") / width).cast("long"),
-                             F.floor((F.col("_hi") - 1) / width).cast("long"))).alias("_b"))
+    # In two steps, so that the many buckets of a heavy id are made by many tasks.
+    first, last = F.expr(f"_lo div {width}"), F.expr(f"(_hi - 1) div {width}")
+    runs = ranges.select(id_col, "_lo", "_hi", F.explode(F.sequence(F.expr(f"_lo div {width * BUCKET_RUN}"), F.expr(f"(_hi - 1) div {width * BUCKET_RUN}"))).alias("_run"))
+    buckets = runs.repartition(id_col, "_run").select(
+        id_col, "_lo", "_hi", F.explode(F.sequence(F.greatest(first, F.col("_run") * BUCKET_RUN), F.least(last, (F.col("_run") + 1) * BUCKET_RUN - 1))).alias("_b"))
     draws = (spark.range(n).withColumnRenamed("id", "draw")
              .withColumn("_u", uniform_below(total, seed, stream, "draw"))
              .withColumn("_b", F.floor(F.col("_u") / width).cast("long")))

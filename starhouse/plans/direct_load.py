@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.calendar import date_key
 from starhouse.operators.calendar_ops import DIM_DATE_COLUMNS, activity_dates, date_dimension
-from starhouse.operators.keys import assign_surrogate_keys
+from starhouse.operators.keys import assign_surrogate_keys, max_key
 from starhouse.operators.upsert import scd1_upsert
 from starhouse.plans.rental_model import (
     current_customers, current_rentals, customer_geography, film_language_category,
@@ -64,6 +64,14 @@ def fact_rows(rentals: DataFrame, inventory: DataFrame, dim_customer: DataFrame,
         date_key(F.to_date("rental_date")).alias("date_key"))
 
 
+def upsert_fact(stored: DataFrame, rows: DataFrame, rentals: DataFrame) -> DataFrame:
+    """The stored fact after the latest versions of some ``rentals``, whose fact rows are ``rows``.
+    A rental whose latest version names no known copy, customer or film leaves the fact."""
+    lost = rentals.select("rental_id").join(rows.select("rental_id"), "rental_id", "left_anti")
+    kept = stored.join(lost, "rental_id", "left_anti").select(*FACT_COLUMNS)
+    return scd1_upsert(kept, rows, "rental_id", "rental_key", first_key=max_key(stored, "rental_key") + 1).select(*FACT_COLUMNS)
+
+
 def date_rows(rentals: DataFrame, existing: DataFrame | None, holidays: DataFrame | None) -> DataFrame:
     """dim_date over every date of a rental or return, versions included. Dates already in
     the dimension keep their row; new dates get is_holiday from ``holidays`` (false
@@ -92,10 +100,7 @@ def direct_star(t: dict[str, DataFrame], existing: dict[str, DataFrame | None] |
     if old_fact is None:
         fact = assign_surrogate_keys(rows, ["rental_id"], "rental_key").select(*FACT_COLUMNS)
     else:
-        # A rental whose latest version names no known copy or customer leaves the fact.
-        lost = rentals.select("rental_id").join(rows.select("rental_id"), "rental_id", "left_anti")
-        old_fact = old_fact.join(lost, "rental_id", "left_anti")
-        fact = scd1_upsert(old_fact.select(*FACT_COLUMNS), rows, "rental_id", "rental_key").select(*FACT_COLUMNS)
+        fact = upsert_fact(old_fact, rows, rentals)
     fact = keep("fact_rentals", fact)
     return {"dim_customer": dim_customer, "dim_film": dim_film, "dim_date": dim_date, "fact_rentals": fact}
 

@@ -99,7 +99,8 @@ def staged_dim_date(c: dict[str, DataFrame]) -> DataFrame:
 def staged_fact(c: dict[str, DataFrame], dim_customer: DataFrame, dim_film: DataFrame) -> DataFrame:
     """One row per landed row (repeats included) with both dates valid, a known customer
     and a copy of a known film; keys 1..n."""
-    landed = c["landed_rentals"].where(F.col("rental_date").isNotNull() & F.col("return_date").isNotNull())
+    # Ids that couldn't be read are 0, which no customer or copy has; they would all meet in one join partition.
+    landed = _known(_known(c["landed_rentals"], "customer_id"), "inventory_id").where(F.col("rental_date").isNotNull() & F.col("return_date").isNotNull())
     copies = _known(c["inventory"], "inventory_id").select("inventory_id", "film_id")
     rows = (landed.select("rental_id", "customer_id", "inventory_id",
                           F.to_date("rental_date").alias("rental_date"), F.to_date("return_date").alias("return_date"))

@@ -159,25 +159,29 @@ _UNKNOWN_SIZE = 1 << 60
 _SCAN_NODES = ("LogicalRelation", "DataSourceV2Relation", "HiveTableRelation")
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The summed size of the files or tables the plan scans, from the optimizer's
-    statistics, so no job runs. Other inputs (checkpointed or cached data, local rows)
-    count as 0: their statistics are carried over from the plan that produced them, and
-    without cost-based statistics Spark estimates a join as the product of its inputs."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    total = 0
+def _leaves(plan) -> list:
+    """What a logical plan reads; cached data counts as what it was made from."""
+    found, leaves = [], plan.collectLeaves()
     for i in range(leaves.size()):
         leaf = leaves.apply(i)
-        if leaf.getClass().getSimpleName() not in _SCAN_NODES:
-            continue
-        size = int(str(leaf.stats().sizeInBytes()))
-        if size < _UNKNOWN_SIZE:
-            total += size
-    return total
+        found += _leaves(leaf.cacheBuilder().logicalPlan()) if leaf.getClass().getSimpleName() == "InMemoryRelation" else [leaf]
+    return found
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The summed size of the files or tables the plan scans, from the optimizer's
+    statistics, so no job runs. Checkpointed data and local rows count as 0: their
+    statistics are carried over from the plan that produced them, and without cost-based
+    statistics Spark estimates a join as the product of its inputs."""
+    scans = [leaf for leaf in _leaves(df._jdf.queryExecution().optimizedPlan()) if leaf.getClass().getSimpleName() in _SCAN_NODES]
+    sizes = [int(str(leaf.stats().sizeInBytes())) for leaf in scans]
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
 def target_partitions(df: DataFrame, bytes_per_partition: int = TARGET_PARTITION_BYTES) -> int:
     """A partition count for a range repartition of ``df``: the size of its inputs divided
-    by ``bytes_per_partition``, at least ``spark.sql.shuffle.partitions``."""
+    by ``bytes_per_partition``, at least ``spark.sql.shuffle.partitions`` and the number of
+    partitions of any checkpointed input, whose size isn't known."""
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, -(-input_bytes(df) // bytes_per_partition))
+    stored = [leaf.rdd().getNumPartitions() for leaf in _leaves(df._jdf.queryExecution().optimizedPlan()) if leaf.getClass().getSimpleName() == "LogicalRDD"]
+    return max(floor, -(-input_bytes(df) // bytes_per_partition), *stored)

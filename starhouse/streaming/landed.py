@@ -27,7 +27,7 @@ def read_landed_stream(spark: SparkSession, path: str, files_per_trigger: int |
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def typed_with_reason(landed: DataFrame) -> DataFrame:

@@ -13,8 +13,6 @@ the batch changed. A repeated batch starts from the same earlier folders and get
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,10 +33,11 @@ COUNTS_SCHEMA = "rental_day date, rentals long, open_rentals long"
 BATCHES_PER_BASE = 50
 
 
-def stream_source_path(path: str) -> str:
-    """A file stream source needs a folder or a glob; a single file is read as a glob
-    that matches only itself."""
-    if os.path.isfile(path):
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A file stream source needs a folder or a glob; a single file, on any file system that the
+    session reads, is read as a glob that matches only itself."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(file):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -48,7 +47,7 @@ def read_rentals_stream(spark: SparkSession, path: str, files_per_trigger: int |
     reader = spark.readStream.schema(RENTAL_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def _numbers(spark: SparkSession, path: str, kind: str, before: int | None) -> list[int]:
