@@ -34,6 +34,7 @@ CLEANING = {
     "landed_rentals": (("rental_id", "inventory_id", "customer_id", "staff_id"),
                        ("rental_date", "return_date", "last_update"), ()),
 }
+CLEANING["rentals"] = CLEANING["landed_rentals"]
 
 
 def clean_table(text: DataFrame, name: str) -> DataFrame:
@@ -110,10 +111,23 @@ def staged_fact(c: dict[str, DataFrame], dim_customer: DataFrame, dim_film: Data
             .join(dim_film.select("film_id", "film_key", F.col("title").alias("film_title")), "film_id"))
     keyed = assign_surrogate_keys(rows, ["rental_id", "rental_date", "return_date", "customer_key", "film_key"],
                                   "rental_key")
-    return keyed.select("rental_key", "rental_date", "return_date", "customer_key", "film_key",
+    return keyed.select("rental_key", "rental_id", "rental_date", "return_date", "customer_key", "film_key",
                         date_key("rental_date").alias("date_key"), "customer_name", "film_title")
 
 
+def staged_star(c: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five star tables from cleaned inputs, and the rentals whose copy is unknown."""
+    dim_customer, dim_film = staged_dim_customer(c), staged_dim_film(c)
+    return {
+        "dim_customer": dim_customer,
+        "dim_film": dim_film,
+        "dim_category": staged_dim_category(c),
+        "dim_date": staged_dim_date(c),
+        "fact_rentals": staged_fact(c, dim_customer, dim_film),
+        "unknown_copy_rentals": unknown_copy_rentals(c),
+    }
+
+
 def unknown_copy_rentals(c: dict[str, DataFrame]) -> DataFrame:
     """Landed rows whose copy is unknown, reported and skipped."""
     copies = _known(c["inventory"], "inventory_id").select("inventory_id")

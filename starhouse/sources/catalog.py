@@ -42,6 +42,17 @@ def declare_partitioned_table(spark: SparkSession, database: str, table: str, co
     spark.sql(ddl)
 
 
+def declare_table_at(spark: SparkSession, database: str, table: str, columns: str, location: str) -> DataFrame:
+    """Declare an external Parquet table over ``location``, or move the declared one there if it lies
+    elsewhere; return it. The data isn't touched. ``columns`` is a list as in DDL."""
+    name = f"{quote(database)}.{quote(table)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+    held = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    if re.sub(_SCHEME, "/", held) != re.sub(_SCHEME, "/", location):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    return spark.table(name)
+
+
 def register_partitions(spark: SparkSession, database: str, table: str) -> None:
     """Register every day folder present under the table's location."""
     spark.sql(f"ALTER TABLE {quote(database)}.{quote(table)} RECOVER PARTITIONS")

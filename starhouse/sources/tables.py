@@ -34,7 +34,8 @@ def read_tables(spark: SparkSession, root: str, names=SOURCE_TABLES) -> dict[str
 def as_text(df: DataFrame) -> DataFrame:
     """Every column cast to string, as a landed CSV copy would be read without inference.
 
-    Timestamps become ``yyyy-MM-dd HH:mm:ss`` text and lists become JSON text.
+    Timestamps become ``yyyy-MM-dd HH:mm:ss`` text, lists become JSON text, and a number column's
+    NaN, which stands for a missing number, becomes NULL.
     """
     cols = []
     for field in df.schema.fields:
@@ -43,6 +44,8 @@ def as_text(df: DataFrame) -> DataFrame:
             cols.append(F.to_json(F.col(field.name)).alias(field.name))
         elif type_name.startswith("timestamp"):
             cols.append(F.date_format(F.col(field.name), "yyyy-MM-dd HH:mm:ss").alias(field.name))
+        elif type_name in ("float", "double"):
+            cols.append(F.when(~F.isnan(field.name), F.col(field.name)).cast("string").alias(field.name))
         else:
             cols.append(F.col(field.name).cast("string").alias(field.name))
     return df.select(*cols)

@@ -16,6 +16,9 @@ from starhouse.runtime import list_subfolders, path_exists
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
+#: Marks a star version that has passed its checks.
+ACCEPTED = "_ACCEPTED"
+
 
 def _versions(spark: SparkSession, table_root: str) -> list[int]:
     found = []
@@ -68,10 +71,30 @@ def write_star_version(tables: dict[str, DataFrame], star_root: str) -> str:
     return path
 
 
+def version_number(path: str) -> int:
+    """The number of a version by its folder."""
+    return int(path.rstrip("/")[-6:])
+
+
+def accept_star(spark: SparkSession, path: str) -> None:
+    """Mark a star version as checked. The marker is one new file, so readers switch at once."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{ACCEPTED}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
+def accepted_star_path(spark: SparkSession, star_root: str) -> str | None:
+    """The folder of the highest star version that is marked as checked."""
+    paths = (version_path(star_root, v) for v in reversed(_versions(spark, star_root)))
+    return next((path for path in paths if path_exists(spark, f"{path}/{ACCEPTED}")), None)
+
+
+def current_star_path(spark: SparkSession, star_root: str, names: list[str]) -> str | None:
+    """The folder of the highest star version in which all ``names`` are complete."""
+    paths = (version_path(star_root, v) for v in reversed(_versions(spark, star_root)))
+    return next((path for path in paths if all(path_exists(spark, f"{path}/{n}/_SUCCESS") for n in names)), None)
+
+
 def current_star(spark: SparkSession, star_root: str, names: list[str]) -> dict[str, DataFrame] | None:
     """The tables of the highest star version in which all ``names`` are complete."""
-    for v in reversed(_versions(spark, star_root)):
-        base = version_path(star_root, v)
-        if all(path_exists(spark, f"{base}/{n}/_SUCCESS") for n in names):
-            return {n: spark.read.parquet(f"{base}/{n}") for n in names}
-    return None
+    path = current_star_path(spark, star_root, names)
+    return path and {n: spark.read.parquet(f"{path}/{n}") for n in names}
