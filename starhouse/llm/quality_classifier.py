@@ -217,6 +217,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     tested = by_text.transform(tested).withColumn("_text_score", vector_to_array(by_text.getProbabilityCol())[1]).select("label", "_text_score", *_METADATA)
     weighed = LogisticRegression(featuresCol="_both", labelCol="label", maxIter=25, regParam=1e-4).fit(both(tested))
-    scored = weighed.transform(both(_with_metadata(docs.withColumn("_text_score", _text_scores(common, by_text)("text"))))).withColumn("_score", vector_to_array(weighed.getProbabilityCol())[1])
+    # The rows are packed, so that no column of theirs meets one that the models add.
+    packed = docs.select(F.struct(*docs.columns).alias("_row"), "source", "lang", "n_chars", _text_scores(common, by_text)("text").alias("_text_score"))
+    scored = weighed.transform(both(_with_metadata(packed))).withColumn("_score", vector_to_array(weighed.getProbabilityCol())[1])
     quality = F.struct(F.col("_score").alias("score"), F.col("_text_score").alias("text_score"), F.col("_metadata_score").alias("metadata_score"), (F.col("_score") >= LEAST_SCORE).alias("kept"))
-    return scored.select(*docs.columns, quality.alias("quality"))
+    return scored.select("_row.*", quality.alias("quality"))
