@@ -16,7 +16,7 @@ from starhouse.llm.labelled import choose_labelled
 from starhouse.llm.languages import identify_languages
 from starhouse.llm.mixing import mix_sources, repeat_documents
 from starhouse.llm.quality_classifier import score_quality
-from starhouse.runtime import new_run_folder
+from starhouse.runtime import cut_lineage, new_run_folder
 from starhouse.sources.tables import read_table
 
 #: Least share of a document's main language.
@@ -35,9 +35,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest id."""
-    kept = group_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of similar ones. Rows are told apart by id and text, so those without
+    an id or with one that repeats are documents like others; of rows equal in both, one stays."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = group_similar(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = cut_lineage(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).agg(F.count(F.lit(1)).alias("_rows")))
+    single = keyed.join(kept.where("_rows = 1"), "_key", "left_semi")
+    repeated = keyed.join(kept.where("_rows > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
