@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.calendar import add_days, date_attributes, days_between, wall_clock
@@ -225,14 +225,14 @@ def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
     t = _current(spark, root, "rentals", rental_cols=["customer_id", "rental_date"])
     pairs = (t["rentals"].where(F.col("rental_date").isNotNull())
              .select("customer_id", F.to_date("rental_date").alias("day")).distinct())
-    daily = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("daily_customers"))
-    spread = pairs.select("customer_id", F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("day"))
-    weekly = spread.groupBy("day").agg(F.count_distinct("customer_id").alias("weekly_customers"))
-    bounds = pairs.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = date_spine(bounds, F.col("lo"), F.col("hi"), "day")
-    return (days.join(daily, "day", "left").join(weekly, "day", "left")
-            .select("day", F.coalesce("daily_customers", F.lit(0)).cast("long").alias("daily_customers"),
-                    F.coalesce("weekly_customers", F.lit(0)).cast("long").alias("weekly_customers")))
+    # A customer counts for seven days, or until the next day that renews the count.
+    renewed = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    changes = pairs.withColumn("_until", F.least(F.date_add("day", 7), renewed)).select(F.inline(F.array(
+        F.struct("day", F.lit(1).alias("daily"), F.lit(1).alias("n")), F.struct(F.col("_until").alias("day"), F.lit(0).alias("daily"), F.lit(-1).alias("n")))))
+    per_day = cut_lineage(changes.groupBy("day").agg(F.sum("daily").alias("daily_customers"), F.sum("n").alias("n")))
+    days = date_spine(per_day.where("daily_customers > 0").agg(F.min("day").alias("lo"), F.max("day").alias("hi")), F.col("lo"), F.col("hi"), "day")
+    return days.join(per_day, "day", "left").select(
+        "day", F.coalesce("daily_customers", F.lit(0)).alias("daily_customers"), F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy("day")).alias("weekly_customers"))
 
 
 DAILY_ACTIVE_CUSTOMERS_SQL = f"""WITH {CURRENT_ROWS_CTES},

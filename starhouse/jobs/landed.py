@@ -3,7 +3,6 @@ summary."""
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,14 +57,12 @@ def landed_quality_summary(spark: SparkSession, root: str) -> DataFrame:
         aggs += [F.sum(F.col(name).isNull().cast("long")).alias(f"{name}__null"),
                  F.sum(valid.cast("long")).alias(f"{name}__valid")]
     wide = landed.agg(F.count(F.lit(1)).alias("_total"), *aggs)
-    rows = [wide.select(F.lit(name).alias("column_name"),
-                        F.col("_total").alias("total_cells"),
-                        F.coalesce(F.col(f"{name}__null"), F.lit(0)).alias("null_cells"),
-                        (F.col("_total") - F.coalesce(F.col(f"{name}__null"), F.lit(0))
-                         - F.coalesce(F.col(f"{name}__valid"), F.lit(0))).alias("invalid_cells"),
-                        F.coalesce(F.col(f"{name}__valid"), F.lit(0)).alias("valid_cells"))
-            for name, _ in checks]
-    return reduce(lambda a, b: a.unionByName(b), rows)
+    counts = []
+    for name, _ in checks:
+        null, valid = (F.coalesce(F.col(f"{name}__{kind}"), F.lit(0)) for kind in ("null", "valid"))
+        counts.append(F.struct(F.lit(name).alias("column_name"), F.col("_total").alias("total_cells"), null.alias("null_cells"),
+                               (F.col("_total") - null - valid).alias("invalid_cells"), valid.alias("valid_cells")))
+    return wide.select(F.inline(F.array(*counts)))
 
 
 def _summary_sql(col: str, valid: str) -> str:
