@@ -7,8 +7,9 @@ complete, so a batch that broke off is invisible until the stream repeats it, an
 earlier batch can be lost. From time to time a batch also writes ``base=<n>``, the table as it is
 after that batch. Readers start at the newest base; folders before it may be removed.
 
-Per-day counts are one small table per batch: those after the batch before, corrected by what
-the batch changed. A repeated batch starts from the same earlier folders and gets the same counts.
+Within a folder, rows lie in subfolders by ranges of their id. Per-day counts are one small table
+per batch: those after the batch before, corrected by what the batch changed; for that, only the
+ranges that the batch brought ids of are read from the earlier folders. A repeated batch starts from the same earlier folders and gets the same counts.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ RENTAL_SCHEMA = T.StructType([
 CURRENT_SCHEMA = T.StructType([*RENTAL_SCHEMA.fields, T.StructField("film_id", T.LongType())])
 COUNTS_SCHEMA = "rental_day date, rentals long, open_rentals long"
 
+#: Ids in a subfolder. Ids grow with time, so a batch has most of its rows in the newest few.
+ID_RANGE = 1_000_000
+STORED_SCHEMA = T.StructType([*CURRENT_SCHEMA.fields, T.StructField("id_range", T.LongType())])
+
 #: A new base is written after this many batches.
 BATCHES_PER_BASE = 50
 
@@ -61,15 +66,27 @@ def _newest(spark: SparkSession, path: str, kind: str, before: int | None = None
     return next((n for n in _numbers(spark, path, kind, before) if path_exists(spark, f"{path}/{kind}={n}/_SUCCESS")), None)
 
 
+def _store(rows: DataFrame, path: str) -> None:
+    """Write rows by ranges of their id. The newest ranges hold most rows and are split over several tasks."""
+    ranged = rows.select(*CURRENT_SCHEMA.names, F.expr(f"rental_id div {ID_RANGE}").alias("id_range"))
+    ranged.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("id_range").parquet(path)
+
+
+def _stored(spark: SparkSession, table_path: str, paths: list[str]) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).option("basePath", table_path).parquet(*paths).select(*STORED_SCHEMA.names)
+
+
 def _versions(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
-    """The newest base and the batches after it, if given only those below ``before``. A rental may
-    have a row in each."""
+    """The newest base and the batches after it, if given only those below ``before``, with
+    ``id_range``. A rental may have a row in each."""
     base = _newest(spark, table_path, "base", before)
     later = [n for n in _numbers(spark, table_path, "batch", before) if base is None or n > base]
-    paths = [f"{table_path}/batch={n}" for n in later if path_exists(spark, f"{table_path}/batch={n}/_SUCCESS")]
-    if base is not None:
-        paths.append(f"{table_path}/base={base}")
-    return spark.read.schema(CURRENT_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CURRENT_SCHEMA)
+    batches = [f"{table_path}/batch={n}" for n in later if path_exists(spark, f"{table_path}/batch={n}/_SUCCESS")]
+    rows = spark.createDataFrame([], STORED_SCHEMA)
+    for paths in (batches, [f"{table_path}/base={base}"] if base is not None else []):
+        if paths:
+            rows = rows.unionByName(_stored(spark, table_path, paths))
+    return rows
 
 
 def _day_changes(rentals: DataFrame, sign: int) -> DataFrame:
@@ -97,17 +114,17 @@ class CurrentRentalsSink:
         else:
             rows = rows.join(self.inventory.select("inventory_id", "film_id"), "inventory_id", "left")
         path = f"{self.table_path}/batch={batch_id}"
-        rows.select(*CURRENT_SCHEMA.names).write.mode("overwrite").parquet(path)
-        new, earlier = spark.read.schema(CURRENT_SCHEMA).parquet(path), _versions(spark, self.table_path, batch_id)
+        _store(rows, path)
+        new, earlier = _stored(spark, self.table_path, [path]), _versions(spark, self.table_path, batch_id)
         if self.counts_path is not None:
             self._write_counts(new, earlier, batch_id)
         if (batch_id + 1) % self.batches_per_base == 0:
-            current = latest_by_key(earlier.unionByName(new), "rental_id")
-            current.write.mode("overwrite").parquet(f"{self.table_path}/base={batch_id}")
+            _store(latest_by_key(earlier.unionByName(new), "rental_id"), f"{self.table_path}/base={batch_id}")
 
     def _write_counts(self, new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
         spark, columns = new.sparkSession, ["rental_id", "rental_date", "return_date", "last_update"]
-        new, earlier = new.select(*columns), earlier.select(*columns)
+        touched = [r.id_range for r in new.select("id_range").distinct().collect()]
+        new, earlier = new.select(*columns), earlier.where(F.col("id_range").isin(touched) | F.col("id_range").isNull()).select(*columns)
         old = latest_by_key(earlier.join(new.select("rental_id"), "rental_id", "left_semi"), "rental_id")
         after = latest_by_key(old.unionByName(new), "rental_id")
         changed = read_latest_counts(spark, self.counts_path, batch_id).unionByName(_day_changes(old, -1)).unionByName(_day_changes(after, 1))
@@ -117,7 +134,7 @@ class CurrentRentalsSink:
 
 def read_current_rentals(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest version of each rental seen by the stream, with the film of its copy."""
-    return latest_by_key(_versions(spark, table_path), "rental_id")
+    return latest_by_key(_versions(spark, table_path).select(*CURRENT_SCHEMA.names), "rental_id")
 
 
 def read_latest_counts(spark: SparkSession, counts_path: str, before: int | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def test_upsert_and_counts_after_restart_and_replay(spark, data_dir, scratch):
         sink(batch, batch_id)
         if batch_id == 4:
             os.remove(f"{scratch}/cur/batch=4/_SUCCESS")
-            os.remove(next(f"{scratch}/cur/batch=4/{n}" for n in os.listdir(f"{scratch}/cur/batch=4") if n.endswith(".parquet")))
+            os.remove(next(f"{folder}/{n}" for folder, _, names in os.walk(f"{scratch}/cur/batch=4") for n in names if n.endswith(".parquet")))
             raise RuntimeError("stopped")
 
     with pytest.raises(StreamingQueryException):
