@@ -2,9 +2,10 @@
 
 Every byte is eight binary decisions. For each decision, all contexts from none to the last
 ``DEPTH`` bytes have Krichevsky-Trofimov estimates, and the tree weighs them by how well they
-coded the training text. A context reaches back to the start of its word, so a word has one
-probability wherever it stands: trees are grown from word counts, each different word is
-scored once, and documents sum up the scores of their words.
+coded the training text. The first two bytes of a word are its beginning: their contexts reach
+into the word before it, up to ``LEAD`` bytes. The contexts of later bytes reach back to the start
+of their own word. So trees are grown from the counts of words and of beginnings, each different
+one is scored once, and documents sum up the scores of theirs.
 
 One tree is grown for each kind of training text, such as a language. A document's probability
 is the average over the trees, each weighed by its share of the training documents, so which
@@ -28,19 +29,27 @@ from starhouse.runtime import new_run_folder
 #: Bytes of context. With the byte that follows, they fit into one 64-bit number.
 DEPTH = 6
 
+#: Bytes of the word before that the contexts of a word's beginning see. Beginnings are far fewer
+#: than pairs of neighbouring words, so they are worth counting before any shuffle.
+LEAD = 3
+
 #: At most this many trees are grown. The kinds with the fewest documents share the last one.
 TREES = 6
 
+#: Decisions' contexts that a task weighs at a time, about.
+TASK_GRAMS = 250_000
+
 #: Words whose bytes are looked up together, so that a byte that many share in the same context
 #: is asked for once. Their numbers have 16 bits.
 WORDS_LISTED = 60_000
-#: Words of texts that are listed together.
-TOKENS_LISTED = 2_500_000
+#: Words and beginnings of texts that are listed together.
+ENTRIES_LISTED = 4_000_000
 
 _LISTED = "slice bigint, item bigint, owners binary"
 
 #: A text's end. Being white space, it can't be mistaken for a word.
 END = b"\n"
+SPACE = 32
 _END_HASH = int(RangeHashes(np.frombuffer(END, dtype=np.uint8)).of(np.array([0]), np.array([1])).view(np.int64)[0])
 
 _small = np.array([math.lgamma(n + 0.5) for n in range(32)]), np.array([math.lgamma(n + 1) for n in range(32)])
@@ -148,9 +157,25 @@ def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), bounds.size - 1, [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(data.tobytes() + END)])
 
 
+def _beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, its second byte behind the context: its first byte, a space and the end of the
+    word before. For each text, its end behind a space and the end of the last word. A word of one
+    byte has the space after it as its second."""
+    tails = np.zeros(len(starts) + 1, dtype=np.int64)
+    for back in range(1, LEAD + 1):
+        at = ends - back
+        tails[:-1] |= np.where(at >= starts, data[np.maximum(at, 0)], 0).astype(np.int64) << 8 * (back - 1)
+    filled = np.diff(first) > 0
+    before = np.arange(len(starts)) - 1
+    before[first[:-1][filled]] = -1
+    second = np.where(ends - starts > 1, data[np.minimum(starts + 1, len(data) - 1)], SPACE).astype(np.int64)
+    words = tails[before] << 24 | SPACE << 16 | data[starts].astype(np.int64) << 8 | second
+    return words, tails[np.where(filled, first[1:] - 1, -1)] << 16 | SPACE << 8 | END[0]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each slice of texts with their number in training texts, by kind. Texts of
-    kind -1 are not learned from; their words count 0."""
+    """The words and beginnings of each slice of texts with their number in training texts, by kind.
+    Texts of kind -1 are not learned from; what they hold counts 0."""
     for batch in batches:
         kinds = np.asarray(batch.column("kind"), dtype=np.int64)
         for row, data, offsets in text_slices(batch.column("text")):
@@ -159,11 +184,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, at, inverse = np.unique(RangeHashes(data).of(starts, ends), return_index=True, return_inverse=True)
             pairs, counts = np.unique(inverse * (TREES + 1) + np.repeat(own, np.diff(first)) + 1, return_counts=True)
             texts = np.bincount(own + 1, minlength=TREES + 1)
-            kind = np.concatenate([pairs % (TREES + 1), np.arange(TREES + 1)]) - 1
+            begun = np.concatenate(_beginnings(data, starts, ends, first)) * (TREES + 1) + np.concatenate([np.repeat(own, np.diff(first)), own]) + 1
+            begun, often = np.unique(begun, return_counts=True)
+            kind = np.concatenate([pairs % (TREES + 1), np.arange(TREES + 1), begun % (TREES + 1)]) - 1
             wanted = np.concatenate([at[pairs // (TREES + 1)], np.full(TREES + 1, len(starts))])
             yield pa.RecordBatch.from_pydict({
-                "word": _cut(data, starts, ends).take(pa.array(2 * wanted)),
-                "kind": pa.array(kind, pa.int32()), "count": pa.array(np.where(kind < 0, 0, np.concatenate([counts, texts])), pa.int64())})
+                "word": pa.concat_arrays([_cut(data, starts, ends).take(pa.array(2 * wanted)), pa.nulls(len(begun), pa.binary())]),
+                "beginning": pa.concat_arrays([pa.nulls(len(wanted), pa.int64()), pa.array(begun // (TREES + 1))]),
+                "kind": pa.array(kind, pa.int32()), "count": pa.array(np.where(kind < 0, 0, np.concatenate([counts, texts, often])), pa.int64())})
 
 
 def _bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,19 +203,25 @@ def _bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def _spell(words: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' hashes, their lengths with the space after them, and for every byte of these,
-    the byte behind its context."""
-    data, bounds = _bytes(words)
+def _spell(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What stands for each word or beginning in lists; and every byte behind its context, with the
+    row it belongs to. Words are spelled from their third byte on, with the space after them."""
+    data, bounds = _bytes(rows.column("word"))
     starts, lengths = bounds[:-1], np.diff(bounds)
-    inner = lengths - (data[starts] != END[0])
-    begins, place = np.repeat(starts, lengths), np.arange(len(data))
-    grams = data.astype(np.int64)
+    keys = RangeHashes(data).of(starts, starts + np.maximum(lengths - 1, np.minimum(lengths, 1))).view(np.int64)
+    owners, begins = np.repeat(np.arange(len(rows)), lengths), np.repeat(starts, lengths)
+    place = np.flatnonzero(np.arange(len(data)) - begins > 1)
+    owners, begins = owners[place], begins[place]
+    grams = data[place].astype(np.int64)
     for back in range(1, DEPTH + 1):
         before = place - back
-        byte = np.where(before >= begins, data[np.maximum(before, 0)], np.where(before == begins - 1, 32, 0))
+        byte = np.where(before >= begins, data[np.maximum(before, 0)], np.where(before == begins - 1, SPACE, 0))
         grams |= byte.astype(np.int64) << 8 * back
-    return RangeHashes(data).of(starts, starts + inner).view(np.int64), lengths, grams
+    begun = np.flatnonzero(rows.column("word").is_null().to_numpy(zero_copy_only=False))
+    second = rows.column("beginning").drop_null().to_numpy()
+    keys[begun] = second
+    word = second & 0xFF != END[0]
+    return keys, np.concatenate([owners, begun, begun[word]]), np.concatenate([grams, second, second[word] >> 8])
 
 
 def _listed(number: int, items: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
@@ -219,9 +253,9 @@ def _packed(logs: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(rows.tobytes())])
 
 
-def _add_up(rows: pa.Table, layout: np.dtype, width: int, score: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
-    """The owners' keys of ``width`` numbers, how many items each has, and the sums of what
-    ``score`` makes of these items' packed values."""
+def _add_up(rows: pa.Table, layout: np.dtype, width: int, score: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The owners' keys of ``width`` numbers, and for each the sums of what ``score`` makes of its
+    items' packed values."""
     title = int(np.flatnonzero(rows.column("packed").is_null().to_numpy())[0])
     owners, bounds = _bytes(rows.column("owners"))
     start, end = bounds[title:title + 2]
@@ -230,7 +264,7 @@ def _add_up(rows: pa.Table, layout: np.dtype, width: int, score: Callable[[np.nd
     lengths = np.delete(np.diff(bounds), title) // 2
     values = score(_bytes(rows.column("packed"))[0].copy().view(layout))
     sums = [np.bincount(owners, np.repeat(column, lengths), len(keys)) for column in values.T]
-    return keys, np.bincount(owners, minlength=len(keys)), np.column_stack(sums)
+    return keys, np.column_stack(sums)
 
 
 def _in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -248,17 +282,17 @@ def _in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes behind their contexts that occur in some tens of thousands of words. A word's
-    key is its hash, with its count."""
+    """The bytes behind their contexts that occur in some tens of thousands of words and beginnings,
+    whose keys are what stands for them, with their counts."""
     for number, words in enumerate(_in_lists(batches)):
-        hashes, lengths, grams = _spell(words.column("word"))
-        yield _listed(number, grams, np.repeat(np.arange(len(words)), lengths), np.column_stack([hashes, words.column("total").to_numpy()]))
+        keys, owners, grams = _spell(words)
+        yield _listed(number, grams, owners, np.column_stack([keys, words.column("total").to_numpy()]))
 
 
 def _score_words(trees: int):
-    """Adds up the scores of each word's bytes."""
+    """Adds up the scores of the bytes of each word or beginning."""
     def score(rows: pa.Table) -> pa.Table:
-        keys, _, logs = _add_up(rows, _layout(trees, False), 2, lambda values: values["logs"])
+        keys, logs = _add_up(rows, _layout(trees, False), 2, lambda values: values["logs"])
         return pa.table({"item": pa.array(keys[:, 0]), "packed": _packed(logs, keys[:, 1])})
     return score
 
@@ -266,9 +300,9 @@ def _score_words(trees: int):
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each byte follows its context, for some of the words."""
     for batch in batches:
-        _, lengths, grams = _spell(batch.column("word"))
+        _, owners, grams = _spell(batch)
         grams, at = np.unique(grams, return_inverse=True)
-        yield pa.RecordBatch.from_pydict({"gram": pa.array(grams), **_named("count", _per_key(at, np.repeat(_columns(batch, "count"), lengths, axis=0), len(grams)))})
+        yield pa.RecordBatch.from_pydict({"gram": pa.array(grams), **_named("count", _per_key(at, _columns(batch, "count")[owners], len(grams)))})
 
 
 def _sums(rows: DataFrame, by, name: str) -> DataFrame:
@@ -288,33 +322,40 @@ def _short_levels(grams: DataFrame, reached: DataFrame) -> dict[str, tuple[np.nd
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words and the ends that occur in some texts: one list for about ``TOKENS_LISTED`` of them."""
-    number, hashes, owners, keys = 0, [], [], []
+    """The words, ends and beginnings that occur in some texts: one list for about ``ENTRIES_LISTED``
+    of them. A text's key comes with its numbers of tokens and of coded bytes."""
+    number, items, owners, keys = 0, [], [], []
     for batch in batches:
         key = batch.column("key").to_numpy()
         for row, data, offsets in text_slices(batch.column("text")):
             count = len(offsets) - 1
-            if hashes and (sum(map(len, hashes)) > TOKENS_LISTED or sum(map(len, keys)) + count > SLICE_ROWS):
-                yield _listed(number, *map(np.concatenate, (hashes, owners, keys)))
-                number, hashes, owners, keys = number + 1, [], [], []
+            if items and (sum(map(len, items)) > ENTRIES_LISTED or sum(map(len, keys)) + count > SLICE_ROWS):
+                yield _listed(number, *map(np.concatenate, (items, owners, keys)))
+                number, items, owners, keys = number + 1, [], [], []
             starts, ends, first = find_words(data, offsets)
-            texts = np.arange(count) + sum(map(len, keys))
-            hashes.append(np.concatenate([RangeHashes(LOWER[data]).of(starts, ends).view(np.int64), np.full(count, _END_HASH)]))
-            owners.append(np.concatenate([np.repeat(texts, np.diff(first)), texts]).astype(np.uint16))
-            keys.append(key[row:row + count])
-    if hashes:
-        yield _listed(number, *map(np.concatenate, (hashes, owners, keys)))
+            data, texts = LOWER[data], np.arange(count) + sum(map(len, keys))
+            items.append(np.concatenate([RangeHashes(data).of(starts, ends).view(np.int64), np.full(count, _END_HASH), *_beginnings(data, starts, ends, first)]))
+            owners.append(np.tile(np.concatenate([np.repeat(texts, np.diff(first)), texts]).astype(np.uint16), 2))
+            coded = np.concatenate([[0], np.cumsum(ends - starts + 1)])[first]
+            keys.append(np.column_stack([key[row:row + count], np.diff(first) + 1, np.diff(coded) + 1]))
+    if items:
+        yield _listed(number, *map(np.concatenate, (items, owners, keys)))
 
 
 def _score_texts(shares: np.ndarray, tokens: int, different: int):
-    """Adds up the words' scores for each text of a slice, and averages the trees by their shares."""
+    """Adds up the scores for each text of a slice, and averages the trees by their shares."""
+    def known(entries: np.ndarray) -> np.ndarray:
+        count = entries["count"]
+        single = np.where(count < 0, 0, np.log10((np.maximum(count, 0) + 1) / (tokens + different + 1)))
+        return np.column_stack([count > 0, single, entries["logs"]])
+
     def score(rows: pa.Table) -> pa.Table:
-        known = lambda words: np.column_stack([words["count"] > 0, np.log10((words["count"] + 1) / (tokens + different + 1)), words["logs"]])
-        keys, number, sums = _add_up(rows, _layout(len(shares), True), 1, known)
+        keys, sums = _add_up(rows, _layout(len(shares), True), 3, known)
         logs = sums[:, 2:] + np.log10(shares)
         most = logs.max(axis=1, keepdims=True)
         total = most[:, 0] + np.log10((10.0 ** (logs - most)).sum(axis=1))
-        return pa.table({"key": pa.array(keys[:, 0]), "n_tokens": pa.array(number.astype(np.int64)), "n_known": pa.array(sums[:, 0].astype(np.int64)), "base_score": pa.array(sums[:, 1]), "score": pa.array(total)})
+        return pa.table({"key": pa.array(keys[:, 0]), "n_tokens": pa.array(keys[:, 1]), "n_known": pa.array(sums[:, 0].astype(np.int64)),
+                         "base_score": pa.array(sums[:, 1]), "score": pa.array(total), "bits_per_byte": pa.array(-total * math.log2(10) / keys[:, 2])})
     return score
 
 
@@ -341,39 +382,40 @@ def score_probability(docs: DataFrame) -> DataFrame:
     ``kind`` sorts the learned texts into trees; it is no input of a score. A text counts as its
     lower-cased (A-Z) words and one end. Returns, per row, ``doc_id``, ``learned``, ``n_tokens``,
     ``n_known`` (tokens that occur in a learned text), ``train_tokens``, ``base_score`` (single words,
-    smoothed by one) and ``score`` (the context trees). A NULL text is an empty one, a NULL kind a
+    smoothed by one), ``score`` (the context trees) and ``bits_per_byte`` (the length of the code that
+    ``score`` stands for, over the bytes of the words, one space after each and the end). A NULL text is an empty one, a NULL kind a
     kind of its own. If nothing is learned, all bits are even. ``docs`` should be read from files or
     a checkpoint, so that a retried task sees the same rows.
     """
     docs = docs.select("doc_id", "text", F.coalesce("learned", F.lit(False)).alias("learned"), "kind")
-    parts = 4 * docs.sparkSession.sparkContext.defaultParallelism
     kinds = docs.where("learned").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(TREES + 1).collect()
     trees = range(max(1, min(len(kinds), TREES)))
     number = F.lit(len(trees) - 1)
     for k, kind in enumerate(kinds[:len(trees) - 1]):
         number = F.when(F.col("kind").eqNullSafe(kind["kind"]), k).otherwise(number)
-    counted = docs.select("text", F.when(F.col("learned"), number).otherwise(-1).alias("kind")).mapInArrow(_count_words, "word binary, kind int, count bigint")
+    counted = docs.select("text", F.when(F.col("learned"), number).otherwise(-1).alias("kind")).mapInArrow(_count_words, "word binary, beginning bigint, kind int, count bigint")
     by_tree = [F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(f"count{k}") for k in trees]
-    words = _stored(counted.groupBy("word").agg(*by_tree))
+    words = _stored(counted.groupBy("word", "beginning").agg(*by_tree))
     every = sum((F.col(f"count{k}") for k in trees), F.lit(0))
-    tokens, different = words.agg(F.coalesce(F.sum(every), F.lit(0)), F.count(F.when(every > 0, 1))).first()
-    ends = words.where(F.col("word") == F.lit(bytearray(END))).drop("word").first() or [0] * len(trees)
+    tokens, different = words.where("beginning IS NULL").agg(F.coalesce(F.sum(every), F.lit(0)), F.count(F.when(every > 0, 1))).first()
+    ends = words.where(F.col("word") == F.lit(bytearray(END))).drop("word", "beginning").first() or [0] * len(trees)
     shares = (np.array(ends, dtype=np.float64) + 0.5) / (sum(ends) + 0.5 * len(trees))
 
     fields = lambda name: ", ".join(f"{name}{k} double" for k in trees)
     end = F.lit(bytearray(END))
-    words = words.withColumn("total", every).withColumn("word", F.when(F.col("word") == end, end).otherwise(F.concat("word", F.lit(bytearray(b" ")))))
+    words = words.withColumn("total", F.when(F.col("beginning").isNull(), every).otherwise(-1)).withColumn("word", F.when(F.col("word") == end, end).otherwise(F.concat("word", F.lit(bytearray(b" ")))))
     grams = _stored(_sums(words.drop("total").mapInArrow(_count_grams, f"gram bigint, {fields('count')}"), "gram", "count"))
+    parts = 4 * docs.sparkSession.sparkContext.defaultParallelism + grams.count() // TASK_GRAMS
     dealt = grams.withColumn("part", F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(parts)))
     short = {} if grams.isEmpty() else _short_levels(grams, dealt.groupBy("part").applyInArrow(_reached, f"key bigint, {fields('log')}"))
     scores = dealt.groupBy("part").applyInArrow(_score_grams(short), "item bigint, packed binary")
     # Words in order share their first bytes with their neighbours, which shortens the lists.
-    listed = words.select("word", "total").sortWithinPartitions("word").mapInArrow(_list_grams, _LISTED)
+    listed = words.select("word", "beginning", "total").sortWithinPartitions("word", "beginning").mapInArrow(_list_grams, _LISTED)
     spelled = listed.join(scores, "item", "left").select("slice", "owners", "packed")
     scored = _stored(spelled.groupBy("slice").applyInArrow(_score_words(len(trees)), "item bigint, packed binary"))
 
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     listed = keyed.select("key", "text").mapInArrow(_list_words, _LISTED).join(scored, "item", "left").select("slice", "owners", "packed")
-    result = "key bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    result = "key bigint, n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double"
     summed = listed.groupBy("slice").applyInArrow(_score_texts(shares, tokens, different), result).dropDuplicates(["key"])
-    return keyed.select("doc_id", "learned", "key").join(summed, "key").select("doc_id", "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return keyed.select("doc_id", "learned", "key").join(summed, "key").select("doc_id", "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")

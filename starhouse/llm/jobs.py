@@ -98,4 +98,4 @@ def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def score_corpus_probability(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of each document under context trees, one for each language, and under single words; six of seven folds teach both."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", (fold(7) != 2).alias("learned"), F.col("lang").alias("kind"))
-    return score_probability(docs).withColumn("held_out", ~F.col("learned")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return score_probability(docs).withColumn("held_out", ~F.col("learned")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

@@ -5,6 +5,7 @@ import math
 import os
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -137,6 +138,67 @@ def test_probability_counts_and_sums(docs):
         assert row.score < 0
 
 
+def coded_bytes(text):
+    """Each coded byte of a text after its context, nearest byte first. Written for the test, from the description of the model."""
+    last = b""
+    for word in [*WORD.findall(text.lower()), "\n"]:
+        word = word.encode() + b" " * (word != "\n")
+        for i, byte in enumerate(word):
+            before = word[:i][::-1] + b" " + (last[::-1][:3] if i < 2 else b"")
+            yield before.ljust(6, b"\0")[:6], byte
+        last = word[:-1]
+
+
+def tree_score(learned, text):
+    """Log10 probability of a text under one tree that weighs all contexts, by recursion over them."""
+    def bits(texts):
+        for context, byte in (pair for t in texts for pair in coded_bytes(t)):
+            for k in range(7, -1, -1):
+                yield context, (1 << 7 - k | byte >> k + 1), byte >> k & 1
+    counts, longer = Counter(), {}
+    for context, place, bit in bits(learned):
+        for n in range(7):
+            counts[context[:n], place, bit] += 1
+            if n < 6:
+                longer.setdefault((context[:n], place), set()).add(context[:n + 1])
+
+    def estimate(context, place):
+        zeros, ones = counts[context, place, 0], counts[context, place, 1]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @cache
+    def weighed(context, place):
+        own = estimate(context, place)
+        return own if len(context) == 6 else np.logaddexp(own, below(context, place)) - math.log(2)
+
+    def below(context, place):
+        return sum(weighed(c, place) for c in longer.get((context, place), ()))
+
+    score = 0
+    for context, place, bit in bits([text]):
+        chance = 0
+        for n in range(6, -1, -1):
+            key = context[:n], place
+            own = 1 if n == 6 else 1 / (1 + math.exp(below(*key) - estimate(*key)))
+            chance = own * (counts[*key, bit] + 0.5) / (counts[*key, 0] + counts[*key, 1] + 1) + (1 - own) * chance
+        score += math.log10(chance)
+    return score
+
+
+def test_probability_equals_brute_force_and_knows_the_order_of_words(spark):
+    # All texts are made up for the test.
+    learned = {"en": ["red foxes can run a mile  and red foxes\ncan rest"] * 5 + ["A fox", ""], "de": ["rote Füchse können laufen", "rote F"]}
+    asked = ["red foxes can run a mile", "mile run red a can foxes", "", "füchse 漢字 x", "a"]
+    rows = [(t, True, kind) for kind, texts in learned.items() for t in texts] + [(t, False, None) for t in asked]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, learned boolean, kind string").checkpoint()
+    found = {r.doc_id: r for r in score_probability(docs).collect()}
+    for n, (text, _, _) in enumerate(rows):
+        total = sum((len(texts) + 0.5) / (9 + 1) * 10 ** tree_score(texts, text) for texts in learned.values())
+        assert found[n].score == pytest.approx(math.log10(total), rel=1e-4)
+        assert found[n].bits_per_byte == pytest.approx(-found[n].score * math.log2(10) / len(list(coded_bytes(text))))
+    assert found[9].score > found[10].score + 1 and found[9].base_score == pytest.approx(found[10].base_score)
+
+
 def test_small_and_empty_tables_have_defined_results(docs):
     none = docs.withColumn("label", F.lit(None).cast("int"))
     assert {r.toxicity for r in score_toxicity(docs, none).collect()} == {0.0}
