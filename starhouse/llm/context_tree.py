@@ -224,14 +224,27 @@ def _spell(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.
     return keys, np.concatenate([owners, begun, begun[word]]), np.concatenate([grams, second, second[word] >> 8])
 
 
+def _planes(lengths: np.ndarray) -> np.ndarray:
+    """Where the two bytes of each number go if every list has all low bytes first, then all high ones."""
+    lengths = lengths.astype(np.int32)
+    starts = np.repeat(np.cumsum(lengths, dtype=np.int32) - lengths, lengths)
+    low = np.arange(len(starts), dtype=np.int32) + starts
+    return np.column_stack([low, low + np.repeat(lengths, lengths)]).ravel()
+
+
 def _listed(number: int, items: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     """Every different item with the owners that have it, as often as they have it, and one row
-    with the owners' keys instead of an item. ``number`` tells lists of one task apart."""
+    with the owners' keys instead of an item. ``number`` tells lists of one task apart. An owner is
+    stored as its distance from the one before, high bytes apart, as these are mostly 0 and compress well."""
     order = np.argsort(items, kind="stable")
     items, owners = items[order], owners[order].astype(np.uint16)
     at = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]])) if len(items) else np.zeros(0, dtype=np.int64)
+    steps = np.diff(owners, prepend=owners[:1])
+    steps[at] = owners[at]
     bounds = np.concatenate([at, [len(items)]]).astype(np.int32) * 2
-    lists = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(owners.tobytes())])
+    packed = np.empty(2 * len(items), dtype=np.uint8)
+    packed[_planes(np.diff(bounds) // 2)] = steps.view(np.uint8)
+    lists = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(packed.tobytes())])
     lists = pa.concat_arrays([lists, pa.array([keys.astype(np.int64).tobytes()], pa.binary())])
     items = pa.concat_arrays([pa.array(items[at].astype(np.int64)), pa.nulls(1, pa.int64())])
     slices = pa.array(np.full(len(items), TaskContext.get().partitionId() << 32 | number))
@@ -260,8 +273,10 @@ def _add_up(rows: pa.Table, layout: np.dtype, width: int, score: Callable[[np.nd
     owners, bounds = _bytes(rows.column("owners"))
     start, end = bounds[title:title + 2]
     keys = owners[start:end].copy().view(np.int64).reshape(-1, width)
-    owners = np.concatenate([owners[:start], owners[end:]]).view(np.uint16)
     lengths = np.delete(np.diff(bounds), title) // 2
+    steps = np.concatenate([owners[:start], owners[end:]])[_planes(lengths)].view(np.uint16)
+    reached = np.concatenate([[0], np.cumsum(steps, dtype=np.uint16)]).astype(np.uint16)
+    owners = reached[1:] - np.repeat(reached[np.cumsum(lengths) - lengths], lengths)
     values = score(_bytes(rows.column("packed"))[0].copy().view(layout))
     sums = [np.bincount(owners, np.repeat(column, lengths), len(keys)) for column in values.T]
     return keys, np.column_stack(sums)
