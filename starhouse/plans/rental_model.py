@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.versions import latest_by_key
+from starhouse.runtime import spread
 
 GEOGRAPHY_COLUMNS = ["customer_id", "first_name", "last_name", "email", "address", "city", "country"]
 FILM_LABEL_COLUMNS = ["film_id", "title", "description", "release_year", "language", "category"]
@@ -26,8 +27,9 @@ def current_rentals(rentals: DataFrame, columns=None) -> DataFrame:
 
     ``columns`` limits the result (and so the Parquet scan) to the columns a job needs;
     rows tied on (rental_id, last_update) are copies, so any subset picks the same values.
+    Rentals have few versions each, so they are dealt out by id before they are compared.
     """
-    return latest_by_key(_narrow(rentals, "rental_id", columns), "rental_id")
+    return latest_by_key(spread(_narrow(rentals, "rental_id", columns), "rental_id"), "rental_id")
 
 
 def current_customers(customers: DataFrame, columns=None) -> DataFrame:

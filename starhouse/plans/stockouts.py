@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.calendar import wall_clock
+from starhouse.runtime import spread
 
 
 def copy_holds(rentals: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -17,7 +18,7 @@ def copy_holds(rentals: DataFrame, as_of: dt.datetime) -> DataFrame:
     ``as_of``. ``rentals`` are current ones.
     """
     limit, copy = wall_clock(as_of), Window.partitionBy("inventory_id").orderBy("start")
-    starts = rentals.where(F.col("rental_date") < limit).groupBy("inventory_id", F.col("rental_date").alias("start")).agg(
+    starts = spread(rentals.where(F.col("rental_date") < limit), "inventory_id").groupBy("inventory_id", F.col("rental_date").alias("start")).agg(
         F.max("return_date").alias("_back"), F.max(F.col("return_date").isNull()).alias("_open"))
     until = F.when(F.col("_open"), F.coalesce(F.lead("start").over(copy), limit))
     held = starts.withColumn("end", F.least(F.greatest("_back", until), limit)).where("end > start")
@@ -36,7 +37,8 @@ def stockouts(rentals: DataFrame, inventory: DataFrame, as_of: dt.datetime) -> D
     copies = inventory.groupBy(*place).agg(F.count("inventory_id").alias("copies"))
     held = copy_holds(rentals, as_of).join(inventory.select("inventory_id", *place), "inventory_id")
     moves = held.select(*place, F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("n")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("n")))))
-    changes = moves.groupBy(*place, "at").agg(F.sum("n").alias("n")).where("n != 0").withColumn("_month", F.trunc(F.to_date("at"), "MM"))
+    dealt = spread(moves.withColumn("_month", F.trunc(F.to_date("at"), "MM")), *place, "_month")
+    changes = dealt.groupBy(*place, "_month", "at").agg(F.sum("n").alias("n")).where("n != 0")
     months = changes.groupBy(*place, "_month").agg(F.sum("n").alias("_total"), F.min("at").alias("_first"))
     order = Window.partitionBy(*place).orderBy("_month")
     months = months.select(*place, "_month", F.coalesce(F.sum("_total").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"), F.lead("_first").over(order).alias("_after"))

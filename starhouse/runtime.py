@@ -178,10 +178,21 @@ def input_bytes(df: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
-def target_partitions(df: DataFrame, bytes_per_partition: int = TARGET_PARTITION_BYTES) -> int:
-    """A partition count for a range repartition of ``df``: the size of its inputs divided
-    by ``bytes_per_partition``, at least ``spark.sql.shuffle.partitions`` and the number of
-    partitions of any checkpointed input, whose size isn't known."""
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def target_partitions(df: DataFrame, bytes_per_partition: int = TARGET_PARTITION_BYTES, least: int | None = None) -> int:
+    """A partition count for a repartition of ``df``: the size of its inputs divided by
+    ``bytes_per_partition``, at least ``least`` (``spark.sql.shuffle.partitions`` if not given) and
+    the number of partitions of any checkpointed input, whose size isn't known."""
+    floor = least or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stored = [leaf.rdd().getNumPartitions() for leaf in _leaves(df._jdf.queryExecution().optimizedPlan()) if leaf.getClass().getSimpleName() == "LogicalRDD"]
     return max(floor, -(-input_bytes(df) // bytes_per_partition), *stored)
+
+
+#: Tasks that keep a row per key in memory get about this many bytes of (compressed) input each.
+SPREAD_BYTES = 4 * 1024 * 1024
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` into partitions whose number grows with the files it is made from, so that
+    what one task reads and keeps in memory doesn't. Groups, windows and joins on these keys need no
+    further shuffle. No key should have a large share of the rows."""
+    return df.repartition(target_partitions(df, SPREAD_BYTES, df.sparkSession.sparkContext.defaultParallelism), *keys)
