@@ -1,9 +1,13 @@
 """Tasks keep their size when tables grow: rows are dealt into more partitions then."""
 
+import datetime as dt
+import re
+
 import pytest
 
 from starhouse import runtime
 from starhouse.jobs.insight import DEFAULT_AS_OF
+from starhouse.plans.cube import rental_cube
 from starhouse.plans.rental_model import current_rentals
 from starhouse.plans.stockouts import copy_holds
 
@@ -37,3 +41,14 @@ def test_holds_of_copies_are_found_in_more_tasks_for_more_input(tables, monkeypa
     current = current_rentals(tables["rentals"])
     assert current.rdd.getNumPartitions() >= 40 and current.count() == 3000
     assert copy_holds(current, DEFAULT_AS_OF).rdd.getNumPartitions() >= 40
+
+
+def test_subtotals_count_customers_before_rows_are_shuffled(tables):
+    cube = rental_cube(tables)
+    rows = {(r.month, r.country, r.category, r.store_id): (r.rentals, r.customers, r.income) for r in cube.collect()}
+    assert rows[None, None, None, None] == (3000, 1, 7500.0)
+    assert rows[None, "X", None, 1] == rows[None, None, None, 1] == (1500, 1, 3750.0)
+    assert sum(n for key, (n, _, _) in rows.items() if key[0] and key[1:] == (None, None, None)) == 3000
+    assert all(key[0] is None or isinstance(key[0], dt.date) for key in rows)
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", cube._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not any("country#" in keys and "customer_id#" in keys for keys in shuffles)
