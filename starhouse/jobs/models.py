@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.plans.forecast import daily_counts, forecast_daily
 from starhouse.plans.late_returns import rental_features, score_open_rentals
 from starhouse.plans.rental_model import current_rentals
-from starhouse.runtime import cut_lineage
+from starhouse.runtime import cut_lineage, spread
 from starhouse.sources.tables import read_tables
 
 
@@ -20,6 +20,7 @@ def forecast_daily_rentals(spark: SparkSession, root: str, horizon_days: int = 2
 def predict_late_returns(spark: SparkSession, root: str) -> DataFrame:
     """Open rentals scored with the probability of coming back after the allowed period."""
     t = read_tables(spark, root, ("rentals", "inventory", "films"))
-    features = cut_lineage(rental_features(current_rentals(t["rentals"]), t["inventory"], t["films"]))
+    # Features come grouped by customer, some of whom rent very often; the model's tasks get equal shares.
+    features = cut_lineage(spread(rental_features(current_rentals(t["rentals"]), t["inventory"], t["films"]), "rental_id"))
     scores, _ = score_open_rentals(features)
     return scores

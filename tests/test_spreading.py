@@ -4,8 +4,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse import runtime
+from starhouse.jobs import models
 from starhouse.jobs.insight import DEFAULT_AS_OF
 from starhouse.plans.cube import rental_cube
 from starhouse.plans.rental_model import current_rentals
@@ -52,3 +54,9 @@ def test_subtotals_count_customers_before_rows_are_shuffled(tables):
     assert all(key[0] is None or isinstance(key[0], dt.date) for key in rows)
     shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", cube._jdf.queryExecution().executedPlan().toString())
     assert shuffles and not any("country#" in keys and "customer_id#" in keys for keys in shuffles)
+
+
+def test_model_tasks_get_equal_shares_of_a_frequent_customer(spark, tables, scratch, monkeypatch):
+    monkeypatch.setattr(models, "score_open_rentals", lambda features: (features, None))
+    shares = [r["count"] for r in models.predict_late_returns(spark, scratch).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 3000 and max(shares) < 1500
