@@ -65,7 +65,8 @@ def land_and_load(spark: SparkSession, tables: dict[str, DataFrame], landing_roo
         raise RuntimeError(f"could not land {', '.join(sorted(failed))}")
     landed = {name: read_csv_text(spark, f"{landing_root}/{name}", df.columns) if copied[name] == "copied" else as_text(df).limit(0) for name, df in tables.items()}
     cleaned = {name: staged.clean_table(text, name) for name, text in landed.items()}
-    cleaned["landed_rentals"] = current_rentals(cleaned.pop("rentals"))
+    # Four steps of the load read the current rentals; stored, they are parsed and compared only once.
+    cleaned["landed_rentals"] = spark.read.parquet(write_new_version(current_rentals(cleaned.pop("rentals")), f"{out_root}/current_rentals"))
     return store_staged(spark, cleaned, out_root)
 
 

@@ -102,13 +102,14 @@ def staged_fact(c: dict[str, DataFrame], dim_customer: DataFrame, dim_film: Data
     and a copy of a known film; keys 1..n."""
     # Ids that couldn't be read are 0, which no customer or copy has; they would all meet in one join partition.
     landed = _known(_known(c["landed_rentals"], "customer_id"), "inventory_id").where(F.col("rental_date").isNotNull() & F.col("return_date").isNotNull())
-    copies = _known(c["inventory"], "inventory_id").select("inventory_id", "film_id")
+    # Copies get their film's key and title first, so that rentals are shuffled for two joins instead of three.
+    copies = (_known(c["inventory"], "inventory_id").select("inventory_id", "film_id")
+              .join(dim_film.select("film_id", "film_key", F.col("title").alias("film_title")), "film_id"))
     rows = (landed.select("rental_id", "customer_id", "inventory_id",
                           F.to_date("rental_date").alias("rental_date"), F.to_date("return_date").alias("return_date"))
-            .join(dim_customer.select("customer_id", "customer_key",
-                                      full_name("first_name", "last_name").alias("customer_name")), "customer_id")
             .join(copies, "inventory_id")
-            .join(dim_film.select("film_id", "film_key", F.col("title").alias("film_title")), "film_id"))
+            .join(dim_customer.select("customer_id", "customer_key",
+                                      full_name("first_name", "last_name").alias("customer_name")), "customer_id"))
     keyed = assign_surrogate_keys(rows, ["rental_id", "rental_date", "return_date", "customer_key", "film_key"],
                                   "rental_key")
     return keyed.select("rental_key", "rental_id", "rental_date", "return_date", "customer_key", "film_key",

@@ -149,8 +149,8 @@ def has_partitions(spark: SparkSession, path: str) -> bool:
     return any("=" in name for name in list_subfolders(spark, path))
 
 
-#: Aim for range partitions of about this many bytes (as Catalyst estimates them).
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+#: Range partitions get about this many bytes of (compressed) input each, so that a task can sort them in memory.
+TARGET_PARTITION_BYTES = 64 * 1024 * 1024
 
 
 _UNKNOWN_SIZE = 1 << 60

@@ -5,7 +5,9 @@ spaces, and writes NULL as the marker ``\\N`` and the empty string as ``""``. Te
 with a backslash gets another one, which ``read_csv_text`` takes away, so a copy read
 back as text gives every value unchanged (NULL stays apart from ``''`` and from the text
 ``\\N``; quotes, backslashes, newlines and Unicode survive). Each table is its own dataset of many part
-files, so a large table is written and read in parallel.
+files, so a large table is written and read in parallel. The files are compressed with gzip, since quoted
+text takes several times the space of the table; Spark reads a file with newlines in its fields in one
+task anyway.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ NULL_MARKER = "\\N"
 
 WRITE_OPTIONS = {
     "header": "true", "quoteAll": "true", "escape": '"', "nullValue": NULL_MARKER, "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "compression": "gzip",
 }
 READ_OPTIONS = {
     "header": "true", "multiLine": "true", "escape": '"', "nullValue": NULL_MARKER, "emptyValue": "",

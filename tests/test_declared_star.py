@@ -5,9 +5,11 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from starhouse.jobs import staged
 from starhouse.jobs.staged import STAGED_INPUTS, declare_star, land_and_load, load_staged
 from starhouse.jobs.star import STAR_SOURCES
 from starhouse.plans import reports
+from starhouse.plans.rental_model import current_rentals
 from starhouse.sources.tables import as_text, read_tables
 from tests.helpers import as_bag
 
@@ -53,3 +55,13 @@ def test_landed_copies_lose_nothing_and_missing_numbers_are_null(spark, data_dir
     assert stored["fact_rentals"].where(F.col("film_title") == ' "a",\\\\\n\\N ').count() > 0
     empty = land_and_load(spark, {**tables, "rentals": tables["rentals"].limit(0)}, f"{scratch}/landing", scratch)
     assert empty["fact_rentals"].count() == 0 and empty["dim_film"].count() == films.count()
+
+
+def test_landed_rentals_take_little_space_and_are_compared_once(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(staged, "store_staged", lambda spark, cleaned, out_root: cleaned)
+    rentals = read_tables(spark, os.path.join(data_dir, "sf0.001"), ["rentals"])
+    current = land_and_load(spark, rentals, f"{scratch}/landing", scratch)["landed_rentals"]
+    assert rows(current) == rows(current_rentals(rentals["rentals"]))
+    assert "Aggregate" not in current._jdf.queryExecution().optimizedPlan().toString()
+    text = sum(len(",".join(f'"{v}"' for v in r)) for r in as_text(rentals["rentals"]).collect())
+    assert 0 < sum(f.stat().st_size for f in os.scandir(f"{scratch}/landing/rentals")) < text / 3
