@@ -44,7 +44,7 @@ BUCKET_BITS = 12
 COMMON_BITS = 20
 
 #: Bytes of text whose features are computed together. They take some dozen times as much memory.
-VIEW_BYTES = 1 << 20
+VIEW_BYTES = 1 << 18
 _DENSE = _WIDTH * _WIDTH + 4
 _COLUMNS = _DENSE + (2 << BUCKET_BITS)
 _in_line = np.ones(256, dtype=bool)
@@ -68,7 +68,7 @@ def _hashed(keys: np.ndarray, texts: np.ndarray, count: int) -> tuple[np.ndarray
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the different words of each text."""
     for batch in batches:
-        for _, data, offsets in text_slices(batch.column("text")):
+        for _, data, offsets in text_slices(batch.column("text"), VIEW_BYTES):
             starts, ends, first = find_words(data, offsets)
             held = np.unique(np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(first)) << np.uint64(48) | RangeHashes(LOWER[data]).of(starts, ends) >> np.uint64(16))
             words, texts = np.unique(held & np.uint64((1 << 48) - 1), return_counts=True)
@@ -119,18 +119,15 @@ def text_view(texts: pa.Array, common: np.ndarray) -> Iterator[tuple[int, int, n
 
 
 def _text_vectors(common: np.ndarray):
-    """A function of texts that returns their text views as vectors."""
+    """A function of texts that returns their text views as vectors, slice by slice: those of a whole batch take several times the memory of its texts."""
     @F.arrow_udf(VectorUDT())
-    def vectors(texts: pa.Array) -> pa.Array:
-        sizes, columns, values = [np.zeros(1, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
-        for _, count, text, column, value in text_view(texts, common):
-            order = np.argsort(text, kind="stable")
-            sizes.append(np.bincount(text, minlength=count))
-            columns.append(column[order])
-            values.append(value[order])
-        bounds = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-        lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x), kind)) for x, kind in ((columns, pa.int32()), (values, pa.float64()))]
-        return pa.StructArray.from_arrays([pa.array(np.zeros(len(texts)), pa.int8()), pa.array(np.full(len(texts), _COLUMNS), pa.int32()), *lists], ["type", "size", "indices", "values"])
+    def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for _, count, text, column, value in text_view(texts, common):
+                order = np.argsort(text, kind="stable")
+                bounds = pa.array(np.concatenate([[0], np.cumsum(np.bincount(text, minlength=count))]), pa.int32())
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(x[order], kind)) for x, kind in ((column, pa.int32()), (value, pa.float64()))]
+                yield pa.StructArray.from_arrays([pa.array(np.zeros(count), pa.int8()), pa.array(np.full(count, _COLUMNS), pa.int32()), *lists], ["type", "size", "indices", "values"])
     return vectors
 
 

@@ -29,7 +29,18 @@ LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.default_rng(20_240_229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
+
+#: A power is the product of two from short tables, one of the place in its block and one of the block.
+_BLOCK = 1 << 12
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base & (1 << 64) - 1, dtype=np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+_IN_BLOCK = [_powers(base, _BLOCK) for base in (_BASE, _INVERSE)]
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -76,14 +87,17 @@ class RangeHashes:
     """64-bit hashes of any byte ranges of one array, from running sums of a polynomial."""
 
     def __init__(self, data: np.ndarray):
-        if len(_powers[0]) <= len(data):
-            size = max(SLICE_BYTES + 1, len(data) + 1)
-            for i, base in enumerate((_BASE, _INVERSE)):
-                powers = np.full(size, base, dtype=np.uint64)
-                powers[0] = 1
-                _powers[i] = np.cumprod(powers, dtype=np.uint64)
+        blocks, rest = divmod(len(data), _BLOCK)
+        power, self.inverse = (_powers(pow(base, _BLOCK, 1 << 64), blocks + 1) for base in (_BASE, _INVERSE))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data] * _powers[0][:len(data)], out=self.sums[1:])
+        values = self.sums[1:]
+        np.take(_VALUES, data, out=values, mode="clip")
+        whole = values[:blocks * _BLOCK].reshape(blocks, _BLOCK)
+        whole *= _IN_BLOCK[0]
+        whole *= power[:blocks, None]
+        values[blocks * _BLOCK:] *= _IN_BLOCK[0][:rest] * power[blocks]
+        np.cumsum(values, out=values)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * _powers[1][starts] + (ends - starts).astype(np.uint64))
+        inverse = _IN_BLOCK[1][starts % _BLOCK] * self.inverse[starts // _BLOCK]
+        return mix((self.sums[ends] - self.sums[starts]) * inverse + (ends - starts).astype(np.uint64))

@@ -4,10 +4,12 @@ small rows that also hold NULLs, empty texts, repeated rows and clashing column
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -21,7 +23,7 @@ from starhouse.llm.jaccard_join import group_similar
 from starhouse.llm.languages import identify_languages
 from starhouse.llm.mixing import mix_sources, repeat_documents
 from starhouse.llm.piece_encoding import encode_pieces
-from starhouse.llm.quality_classifier import score_quality
+from starhouse.llm.quality_classifier import COMMON_BITS, _text_vectors, score_quality
 from starhouse.llm.quality_rules import apply_quality_rules
 from starhouse.llm.sharding import assign_shards
 from starhouse.llm.toxicity import score_toxicity
@@ -221,6 +223,23 @@ def test_quality_sees_words_and_repetition(spark):
     assert {kind: round(share, 1) for kind, share in found} == {"fine": 1, "junk": 0, "same": 0}
 
 
+def test_memory_of_text_views_does_not_grow_with_the_batch():
+    # The texts are made up for the test.
+    draw, common = np.random.default_rng(6), np.zeros(1 << COMMON_BITS, dtype=bool)
+    texts = pa.array([" ".join(map(str, draw.integers(0, 5_000, 400))) for _ in range(2_000)])
+    vectors, most = _text_vectors(common).func, []
+    for batch in (texts[:500], texts):
+        tracemalloc.start()
+        rows = sum(len(part) for part in vectors(iter([batch])))
+        most.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert rows == len(batch)
+    assert most[1] < 1.5 * most[0]
+    alone = [part[0].as_py() for one in (0, 999, 1_999) for part in vectors(iter([texts[one:one + 1]]))]
+    together = pa.concat_arrays(list(vectors(iter([texts]))))
+    assert alone == [together[one].as_py() for one in (0, 999, 1_999)]
+
+
 def test_quality_learns_from_every_unlabelled_document(spark):
     # All texts are made up for the test. No document of the source "spam" is labelled.
     text = F.when(F.col("good"), "river stone cloud bread chair house").otherwise("cheap pills click prize bonus crypt")
